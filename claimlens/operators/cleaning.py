@@ -18,6 +18,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from claimlens.functions import (
     blank_to_unknown,
@@ -44,6 +54,21 @@ CLEAN_COLUMNS = (
 
 UNKNOWN = "Unknown"
 
+# Schema of clean claims, for reading written clean tables back.
+CLEAN_SCHEMA = StructType(
+    [
+        StructField("claim_id", LongType()),
+        StructField("line_no", IntegerType()),
+        StructField("month", DateType()),
+        StructField("service_category", StringType()),
+        StructField("claim_specialty", StringType()),
+        StructField("payer", StringType()),
+        StructField("paid_amount", DecimalType(18, 2)),
+        StructField("received_at", TimestampType()),
+        StructField("source_file", StringType()),
+    ]
+)
+
 
 def _extra_columns(raw: DataFrame) -> list[str]:
     return [c for c in raw.columns if c not in CLAIM_COLUMNS and not c.startswith("_cl_")]
