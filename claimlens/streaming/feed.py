@@ -33,13 +33,17 @@ def run_until_drained(query_starter, stop_after_batches: int | None = None) -> N
         query.awaitTermination()
         _raise_if_failed(query)
         return
-    query = query_starter({"processingTime": "0 seconds"})
+    # A short interval leaves an idle gap after each micro-batch; stopping in
+    # that gap, never inside a batch, avoids interrupting running tasks.
+    query = query_starter({"processingTime": "1 second"})
     while True:
         progress = query.recentProgress
         done = [p for p in progress if p.get("numInputRows", 0) > 0]
-        if len(done) >= stop_after_batches or not query.isActive:
+        if len(done) >= stop_after_batches and not query.status["isTriggerActive"]:
             break
-        query.awaitTermination(0.2)
+        if not query.isActive:
+            break
+        query.awaitTermination(0.05)
     query.stop()
     _raise_if_failed(query)
 
