@@ -14,8 +14,7 @@ its training rows (population deviation; a zero deviation counts as 1).
 
 from __future__ import annotations
 
-import functools
-
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,7 +176,10 @@ def fit_drop_models(inputs: DataFrame) -> DataFrame:
     Coefficients follow the feature order; a left-out feature gets 0.
     """
     cols = ["payer", "label", "weight", "n_train", *Z_FEATURES]
-    fit = functools.partial(logistic.fit_group, features=Z_FEATURES)
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        return logistic.fit_group(rows, Z_FEATURES)
+
     return inputs.select(*cols).groupBy("payer").applyInPandas(fit, FIT_SCHEMA)
 
 
