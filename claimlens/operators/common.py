@@ -32,18 +32,43 @@ def months_broadcast(months: DataFrame) -> DataFrame:
     return F.broadcast(months)
 
 
+def month_grid(members: DataFrame, months: DataFrame) -> DataFrame:
+    """Each row of ``members`` repeated once per month of ``months``.
+
+    The month axis is gathered into one sorted array by a scalar subquery (its
+    length is bounded by the calendar) and exploded beside each member row, so
+    the grid is generated inside the member partitions without a join.
+    """
+    axis = months.select(F.sort_array(F.collect_list("month"))).scalar()
+    return members.withColumn("month", F.explode(axis))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder.
+
+    For small aggregates (month x member sums, panels, features) that several
+    branches of a plan read. Each branch prunes different columns, so Spark
+    could not reuse one exchange and would scan and clean the feed once per
+    branch. The checkpoint is reliable: a lost executor does not lose it, and
+    it cuts the lineage of everything built on top.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     Uses the session's ``spark.checkpoint.dir``. Only when the session names
     none (a local run) is a fresh local folder created and registered.
     """
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         current = jdir.get() if jdir.isDefined() else None
     if not current:
         current = tempfile.mkdtemp(prefix="claimlens-")
         spark.conf.set("spark.checkpoint.dir", current)
+    if not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import strip_ws, sum0
+from claimlens.operators.common import materialize
 from claimlens.operators.compare import as_date
 from claimlens.operators.panel import value_expr, with_share
 from claimlens.operators.ranking import pool_other, rank_members
@@ -63,7 +64,7 @@ def payer_combo_mix(
     output. A payer with a single month yields nothing.
     """
     if sums is None:
-        sums = payer_combo_sums(clean, value)
+        sums = materialize(payer_combo_sums(clean, value))
     payer_months = sums.select("payer", "month").distinct()
     if skip_last:
         latest = payer_months.groupBy("payer").agg(F.max("month").alias("_cl_last"))

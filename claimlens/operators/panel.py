@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import neg_part, pos_part, safe_ratio, sum0
-from claimlens.operators.common import months_broadcast
+from claimlens.operators.common import materialize, month_grid, months_broadcast
 
 VALUES = ("net", "pos", "neg")
 
@@ -62,12 +62,12 @@ def zero_fill(
     """Every member in every month, absent values 0.
 
     ``members`` holds the member key columns, ``months`` the month axis. The
-    member x month grid is the required output itself, so it is built with a
-    broadcast of the month axis, whose size the calendar bounds; the sums are
-    then attached by an equi-join on month and member keys.
+    member x month grid is the required output itself; it is generated by
+    exploding the month axis, whose size the calendar bounds, beside each
+    member. The sums are then attached by an equi-join on month and members.
     """
     keys = [c for c in members.columns]
-    grid = members.crossJoin(months_broadcast(months.select("month")))
+    grid = month_grid(members, months)
     filled = grid.join(sums, on=["month", *keys], how="left")
     for c in value_cols:
         filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast(sums.schema[c].dataType)))
@@ -77,8 +77,12 @@ def zero_fill(
 def dense_panel(
     clean: DataFrame, dim: str, value: str = "net", amount: str = "paid_amount", out: str = "net"
 ) -> DataFrame:
-    """Month x ``dim`` panel of ``value`` over observed months, zero-filled."""
-    sums = monthly_sums(clean, (dim,), value, amount, out)
+    """Month x ``dim`` panel of ``value`` over observed months, zero-filled.
+
+    The sums are materialized: the month axis, the members and the values
+    all read them, and the feed is scanned once.
+    """
+    sums = materialize(monthly_sums(clean, (dim,), value, amount, out))
     months = observed_months(sums)
     members = sums.select(dim).distinct()
     return zero_fill(sums, members, months, (out,)).select("month", dim, out)

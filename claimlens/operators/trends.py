@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import month_text, round_half_even
-from claimlens.operators.common import months_broadcast
+from claimlens.operators.common import materialize, month_grid
 from claimlens.operators.panel import (
     dense_panel,
     drop_latest_month,
@@ -59,11 +59,11 @@ def specialty_monthly(
     or all). The grid is zero-filled after pooling, so it holds at most
     ``top_n + 1`` members per month.
     """
-    sums = last_n_months(monthly_sums(clean, (dim,), value), last_n)
+    sums = last_n_months(materialize(monthly_sums(clean, (dim,), value)), last_n)
     totals = sums.groupBy(dim).agg(F.sum("value").alias("total"))
     ranks = rank_members(totals, dim, "total")
     pooled, members = pool_other(sums, ranks, dim, top_n, "value")
-    grid = members.crossJoin(months_broadcast(observed_months(sums)))
+    grid = month_grid(members, observed_months(sums))
     filled = grid.join(pooled, ["month", dim, "is_other", "rank"], "left").withColumn(
         "value", F.coalesce(F.col("value"), F.lit(0).cast(pooled.schema["value"].dataType))
     )
@@ -133,7 +133,7 @@ def payer_shares_top(panel: DataFrame, top_n: int = 8, skip_last: bool = True) -
 
 def top_payers(clean: DataFrame, k: int = 3, last_n: int | None = 12) -> DataFrame:
     """The ``k`` payers with the largest net over the ``last_n`` latest months."""
-    sums = last_n_months(monthly_sums(clean, ("payer",), "net"), last_n)
+    sums = last_n_months(materialize(monthly_sums(clean, ("payer",), "net")), last_n)
     totals = sums.groupBy("payer").agg(F.sum("value").cast("decimal(28,2)").alias("total"))
     return top_members(totals, "payer", k, "total").select("payer", "total", "rank")
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import compare, mix, trends
+from claimlens.operators.common import materialize
 from claimlens.operators.panel import observed_months
 from claimlens.plans.common import load_clean, output_dir, write_table
 
@@ -27,7 +28,7 @@ def payer_combo_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _top_payer_delta(clean: DataFrame, top_n: int, m_prev: str, m_cur: str):
     top = trends.top_payers(clean, 3, 12)
     months = compare.comparison_months(observed_months(clean), m_prev, m_cur)
-    sums = mix.select_payers(mix.payer_combo_sums(clean, "net"), top)
+    sums = materialize(mix.select_payers(mix.payer_combo_sums(clean, "net"), top))
     combo_mix = mix.payer_combo_mix(clean, top_n, "net", sums=sums)
     return combo_mix, mix.payer_combo_delta(combo_mix, months)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import risk, trends
+from claimlens.operators.common import materialize
 from claimlens.operators.panel import observed_months
 from claimlens.plans.common import load_clean
 from claimlens.sources.tables import read_payer_watch
@@ -18,8 +19,8 @@ class DropRiskRun:
     """
 
     def __init__(self, clean: DataFrame) -> None:
-        self.panel = trends.payer_panel(clean)
-        self.features = risk.payer_features(self.panel)
+        self.panel = materialize(trends.payer_panel(clean))
+        self.features = materialize(risk.payer_features(self.panel))
         self.train = risk.training_set(self.features)
         self.score = risk.scoring_rows(self.features)
         self.weights = risk.class_weights(self.train)
