@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +51,14 @@ def materialize(df: DataFrame) -> DataFrame:
     For small aggregates (month x member sums, panels, features) that several
     branches of a plan read. Each branch prunes different columns, so Spark
     could not reuse one exchange and would scan and clean the feed once per
-    branch. The checkpoint is reliable: a lost executor does not lose it, and
-    it cuts the lineage of everything built on top.
+    branch. It is written once as a Parquet table in the shared work folder
+    and read back, so a lost executor does not lose it and the lineage of
+    everything built on top starts at that table.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(work_dir(spark), "claimlens-stages", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:

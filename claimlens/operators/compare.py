@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import safe_ratio, sum0
-from claimlens.operators.common import bounded_broadcast
+from claimlens.operators.common import bounded_broadcast, materialize
 from claimlens.operators.panel import ranked_months
 
 
@@ -117,10 +117,11 @@ def drop_drilldown(
     """Within the ``focus`` groups that fell most, the details that fell most.
 
     One aggregation keyed by (group, detail) feeds both levels: group deltas
-    are its roll-up, so the claims are shuffled once. The focus list has at
+    are its roll-up, so the claims are shuffled once; the small (group,
+    detail) deltas are materialized for the two levels. The focus list has at
     most ``focus`` rows and is broadcast.
     """
-    fine = period_deltas(clean, (group, detail), m_prev, m_cur, amount)
+    fine = materialize(period_deltas(clean, (group, detail), m_prev, m_cur, amount))
     coarse = fine.groupBy(group).agg(
         F.sum("net_prev").alias("net_prev"), F.sum("net_cur").alias("net_cur")
     ).withColumn("delta", F.col("net_cur") - F.col("net_prev"))

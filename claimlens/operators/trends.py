@@ -33,7 +33,7 @@ def monthly_net_trend(clean: DataFrame, skip_last: bool = True) -> DataFrame:
     The latest month is incomplete and left out when ``skip_last``; the
     average of the earlier months does not depend on it.
     """
-    totals = monthly_totals(clean).select("month", "pos", "neg", "net")
+    totals = materialize(monthly_totals(clean).select("month", "pos", "neg", "net"))
     trend = with_series(totals, "net", (), ma_col="net_ma3", mom_col=None)
     if skip_last:
         trend = drop_latest_month(trend)
