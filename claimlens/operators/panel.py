@@ -75,14 +75,17 @@ def zero_fill(
 
 
 def dense_panel(
-    clean: DataFrame, dim: str, value: str = "net", amount: str = "paid_amount", out: str = "net"
+    clean: DataFrame, dim: str, value: str = "net", amount: str = "paid_amount", out: str = "net",
+    sums: DataFrame | None = None,
 ) -> DataFrame:
     """Month x ``dim`` panel of ``value`` over observed months, zero-filled.
 
     The sums are materialized: the month axis, the members and the values
-    all read them, and the feed is scanned once.
+    all read them, and the feed is scanned once. Sums computed already
+    (columns month, ``dim``, ``out``) can be passed as ``sums``.
     """
-    sums = materialize(monthly_sums(clean, (dim,), value, amount, out))
+    if sums is None:
+        sums = materialize(monthly_sums(clean, (dim,), value, amount, out))
     months = observed_months(sums)
     members = sums.select(dim).distinct()
     return zero_fill(sums, members, months, (out,)).select("month", dim, out)

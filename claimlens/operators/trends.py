@@ -92,9 +92,17 @@ def specialty_trend(
     return series.select("month", dim, "is_other", "rank", "value", "share", "mom")
 
 
-def payer_panel(clean: DataFrame) -> DataFrame:
-    """Zero-filled month x payer net panel over observed months."""
-    return dense_panel(clean, "payer", "net", out="net")
+def payer_sums(clean: DataFrame) -> DataFrame:
+    """Net per (month, payer) with claims, materialized for reuse."""
+    return materialize(monthly_sums(clean, ("payer",), "net", out="net"))
+
+
+def payer_panel(clean: DataFrame, sums: DataFrame | None = None) -> DataFrame:
+    """Zero-filled month x payer net panel over observed months.
+
+    ``sums`` may hold :func:`payer_sums` of ``clean`` computed already.
+    """
+    return dense_panel(clean, "payer", "net", out="net", sums=sums)
 
 
 def payer_shares(panel: DataFrame) -> DataFrame:
@@ -131,10 +139,15 @@ def payer_shares_top(panel: DataFrame, top_n: int = 8, skip_last: bool = True) -
     return pooled.select("month", "payer", "is_other", "rank", "share")
 
 
-def top_payers(clean: DataFrame, k: int = 3, last_n: int | None = 12) -> DataFrame:
-    """The ``k`` payers with the largest net over the ``last_n`` latest months."""
-    sums = last_n_months(materialize(monthly_sums(clean, ("payer",), "net")), last_n)
-    totals = sums.groupBy("payer").agg(F.sum("value").cast("decimal(28,2)").alias("total"))
+def top_payers(
+    clean: DataFrame, k: int = 3, last_n: int | None = 12, sums: DataFrame | None = None
+) -> DataFrame:
+    """The ``k`` payers with the largest net over the ``last_n`` latest months.
+
+    ``sums`` may hold :func:`payer_sums` of ``clean`` computed already.
+    """
+    sums = last_n_months(payer_sums(clean) if sums is None else sums, last_n)
+    totals = sums.groupBy("payer").agg(F.sum("net").cast("decimal(28,2)").alias("total"))
     return top_members(totals, "payer", k, "total").select("payer", "total", "rank")
 
 
@@ -168,6 +181,7 @@ __all__ = [
     "monthly_net_trend",
     "net_trend_display",
     "payer_panel",
+    "payer_sums",
     "payer_shares",
     "payer_shares_top",
     "payer_stability",

@@ -103,8 +103,9 @@ def top_payers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_trends(clean: DataFrame) -> DataFrame:
-    panel = trends.payer_panel(clean)
-    top = trends.top_payers(clean, 3, 12)
+    sums = trends.payer_sums(clean)
+    panel = trends.payer_panel(clean, sums)
+    top = trends.top_payers(clean, 3, 12, sums)
     return trends.payer_trends(select_payers(panel, top))
 
 
