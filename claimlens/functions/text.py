@@ -39,6 +39,9 @@ NULL_TOKENS = (
 # the set follows the interpreter's Unicode tables (29 characters).
 WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
+# ASCII letters and the space character.
+_ASCII_LETTERS_AND_SPACE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz "
+
 # A "cased" character in Python's sense: upper, lower or title case letter.
 _UNCASED = r"[^\p{Lu}\p{Ll}\p{Lt}]"
 
@@ -61,7 +64,11 @@ def title_case(c: Column) -> Column:
     inserted spaces are removed again.
     """
     spaced = F.regexp_replace(c, f"({_UNCASED})", "$1 ")
-    return F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    general = F.regexp_replace(F.initcap(spaced), f"({_UNCASED}) ", "$1")
+    # Text of ASCII letters and spaces only: words start exactly after
+    # spaces, so initcap alone is Python's title(); no regex is needed.
+    plain = F.length(F.translate(c, _ASCII_LETTERS_AND_SPACE, "")) == 0
+    return F.when(plain, F.initcap(c)).otherwise(general)
 
 
 def blank_to_unknown(c: Column, unknown: str = "Unknown") -> Column:
