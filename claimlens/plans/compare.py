@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import compare
-from claimlens.operators.common import work_dir
+from claimlens.operators.common import materialize
 from claimlens.operators.panel import observed_months
 from claimlens.plans.common import load_clean, output_dir, write_table
 
@@ -67,15 +67,13 @@ def two_month_root_cause(
 ) -> DataFrame:
     """The whole root-cause run, cleaning the feed once.
 
-    Clean rows of the two months are checkpointed (reliably, to the shared
-    checkpoint folder), which cuts the lineage and lets every side output
-    reuse them. Returns the specialty drill-down.
+    Clean rows of the two months are written once to the shared work folder
+    and read back, which cuts the lineage and lets every side output reuse
+    them. Returns the specialty drill-down.
     """
-    work_dir(spark)
-    pair = load_clean(spark, data_dir).filter(
+    pair = materialize(load_clean(spark, data_dir).filter(
         F.col("month").isin(compare.as_date(m_prev), compare.as_date(m_cur))
-    )
-    pair = pair.checkpoint()
+    ))
     base = output_dir(spark, "two_month_root_cause", out_dir)
     outputs = {
         "category_drops": compare.net_changes(pair, "service_category", m_prev, m_cur, TOP),
