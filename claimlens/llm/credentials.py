@@ -102,16 +102,19 @@ def redact_live_secrets(documents: DataFrame, mark: str = "[secret]", **options)
         .agg(F.first("spans").alias("live_spans"))
     )
 
+    text = F.col("row.text")
+
     def replaced(state: Column, x: Column) -> Column:
-        kept = F.substring(F.col("text"), state["at"] + 1, x["start"] - state["at"])
+        kept = F.substring(text, state["at"] + 1, x["start"] - state["at"])
         return F.struct(
             F.greatest(state["at"], x["end"]).alias("at"),
             F.when(x["start"] >= state["at"], F.concat(state["text"], kept, F.lit(mark))).otherwise(state["text"]).alias("text"),
         )
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    redacted = F.aggregate("live_spans", start, replaced, lambda state: F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.char_length("text"))))
-    joined = documents.join(live, F.col("doc_id").eqNullSafe(F.col("of_doc")), "left")
-    text = F.when(F.col("live_spans").isNull(), F.col("text")).otherwise(redacted)
-    changed = {"text": text} | ({"n_chars": F.when(F.col("live_spans").isNull(), F.col("n_chars")).otherwise(F.char_length(text)).cast(documents.schema["n_chars"].dataType)} if "n_chars" in documents.columns else {})
-    return joined.select(*[changed[c].alias(c) if c in changed else F.col(c) for c in documents.columns])
+    redacted = F.aggregate("live_spans", start, replaced, lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.char_length(text))))
+    joined = documents.select(F.struct("*").alias("row")).join(live, F.col("row.doc_id").eqNullSafe(F.col("of_doc")), "left").withColumn("redacted", F.when(F.col("live_spans").isNotNull(), redacted))
+    changed = {"text": F.coalesce("redacted", text)}
+    if "n_chars" in documents.columns:
+        changed["n_chars"] = F.coalesce(F.char_length("redacted"), F.col("row.n_chars")).cast(documents.schema["n_chars"].dataType)
+    return joined.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in documents.columns])

@@ -85,3 +85,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(identify, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
+
+
+def keep_known_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of `documents` whose text the model doesn't reject, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~shared.value.identify(batch.column("text").to_pylist())[2]))
+
+    return documents.mapInArrow(keep, documents.schema)
