@@ -2,28 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder that the session names in `spark.checkpoint.dir`.
-
-    Only a local session may go without it; it gets a temporary folder.
-    """
-    context = spark.sparkContext
-    current = context._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder and not context.master.startswith("local"):
-        raise ValueError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
-    context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="corpus-"))
-    return context._jsc.sc().getCheckpointDir().get()
+from claimlens.operators.common import work_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """`df` computed once and kept in the shared checkpoint folder."""
-    shared_folder(df.sparkSession)
+    """`df` computed once and kept in the folder that the session shares for checkpoints."""
+    work_dir(df.sparkSession)
     return df.checkpoint()
