@@ -16,7 +16,7 @@ from claimlens.llm.jobs import read, tokenizer_file
 from claimlens.llm.language import keep_known_languages, train_languages
 from claimlens.llm.near_duplicates import near_duplicates
 from claimlens.llm.packing import pack_pieces, tokenised_pieces
-from claimlens.llm.storage import shared_folder
+from claimlens.operators.common import work_dir
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table `documents`, each written as Parquet and read by the next."""
-    folder = f"{shared_folder(spark)}/pipeline-{uuid.uuid4().hex}"
+    folder = f"{work_dir(spark)}/pipeline-{uuid.uuid4().hex}"
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
