@@ -37,7 +37,6 @@ from claimlens.functions import (
     strip_ws,
     title_case,
 )
-from claimlens.operators.common import bounded_broadcast
 from claimlens.sources.tables import CLAIM_COLUMNS
 
 CLEAN_COLUMNS = (
@@ -81,7 +80,6 @@ def tag_claims(raw: DataFrame, rules: DataFrame) -> DataFrame:
     whether that recoded value is an excluded category. Both rule lookups are
     broadcast joins on the unique ``raw_category`` key.
     """
-    rules = bounded_broadcast(rules)
     recode = rules.select(
         F.col("raw_category").alias("_cl_rc_key"), F.col("recode_to").alias("_cl_recode")
     )
@@ -128,7 +126,7 @@ def with_specialty(
     Blank or missing text is ``Unknown``; otherwise the alias of its upper-cased
     form, else its title case. The alias table is broadcast after a size check.
     """
-    lookup = bounded_broadcast(aliases).select(
+    lookup = aliases.select(
         F.col("alias").alias("_cl_alias"), F.col("specialty").alias("_cl_alias_to")
     )
     text = specialty_text(null_tokens_to_null(F.col(raw_col)), fill_unknown)

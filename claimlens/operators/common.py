@@ -1,34 +1,16 @@
-"""Helpers shared by operators: bounded broadcasts and session settings."""
+"""Helpers shared by operators: month axes, reused aggregates and the shared work folder."""
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-# Largest lookup table that is shipped whole to every task. Lookup tables of
-# the feed (aliases, category rules, watch lists) have a few dozen rows.
-MAX_BROADCAST_ROWS = 100_000
+from pyspark.storagelevel import StorageLevel
 
 # Months carry a proven bound: years 1-9999 give at most 119,988 distinct
 # months, so a month axis always fits a broadcast.
 MAX_MONTHS = 9999 * 12
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so the join falls back to a shuffle join chosen by Spark.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def months_broadcast(months: DataFrame) -> DataFrame:
     """A month axis, broadcast: its size is bounded by the calendar."""
     return F.broadcast(months)
@@ -46,34 +28,26 @@ def month_grid(members: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder.
+    """``df`` computed once and kept by the executors, on disk where memory is short.
 
     For small aggregates (month x member sums, panels, features) that several
     branches of a plan read. Each branch prunes different columns, so Spark
     could not reuse one exchange and would scan and clean the feed once per
-    branch. It is written once as a Parquet table in the shared work folder
-    and read back, so a lost executor does not lose it and the lineage of
-    everything built on top starts at that table.
+    branch. Parts that a lost executor held are computed again.
     """
-    spark = df.sparkSession
-    path = os.path.join(work_dir(spark), "claimlens-stages", uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
-    Uses the session's ``spark.checkpoint.dir``. Only when the session names
-    none (a local run) is a fresh local folder created and registered.
+    Uses the session's ``spark.checkpoint.dir``, or a folder in its warehouse
+    where that is unset. A cluster shares both among its machines.
     """
     jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = jdir.get() if jdir.isDefined() else None
+    current = spark.conf.get("spark.checkpoint.dir", None) or (jdir.get() if jdir.isDefined() else None)
     if not current:
-        current = tempfile.mkdtemp(prefix="claimlens-")
-        spark.conf.set("spark.checkpoint.dir", current)
+        current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/claimlens-work"
     if not jdir.isDefined():
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

@@ -136,5 +136,24 @@ def last_n_months(df: DataFrame, n: int | None) -> DataFrame:
 
 
 def pivot_wide(panel: DataFrame, dim: str, value: str) -> DataFrame:
-    """Month rows with one column per member of ``dim`` (for export)."""
-    return panel.groupBy("month").pivot(dim).agg(F.first(value)).na.fill(0).orderBy("month")
+    """Month rows with one column per member of ``dim`` (for export).
+
+    Column names ignore case when a table is written, so of members that
+    differ only in case the later ones, by name, get a number behind theirs.
+    Meant for dimensions of few members, as each becomes a column.
+    """
+    members = [row[0] for row in panel.select(dim).distinct().orderBy(dim).collect()]
+    taken = {"month"}
+    names = []
+    for member in members:
+        name, number = str(member), 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{member} ({number})"
+        taken.add(name.lower())
+        names.append(name)
+    cells = [
+        F.coalesce(F.first(F.when(F.col(dim).eqNullSafe(member), F.col(value)), ignorenulls=True), F.lit(0)).alias(name)
+        for member, name in zip(members, names, strict=True)
+    ]
+    return panel.groupBy("month").agg(*cells).orderBy("month")

@@ -36,8 +36,8 @@ FEATURES = ("net_t", "net_lag1", "mom_t", "ma3_t", "share_t", "hhi_t", "sin_m",
 Z_FEATURES = tuple(f"z_{f}" for f in FEATURES)
 MIN_TRAIN_ROWS = 8
 DROP_THRESHOLD = 0.30
-# A deviation this small relative to the mean is rounding noise: constant.
-CONSTANT_TOLERANCE = 1e-9
+# Spacing of doubles near 1: a deviation below n times this share of the mean is rounding noise.
+ROUNDING = 2.2e-16
 
 
 def payer_features(panel: DataFrame, threshold: float = DROP_THRESHOLD) -> DataFrame:
@@ -116,6 +116,8 @@ def scaled_features(train: DataFrame, score: DataFrame) -> DataFrame:
     stats = train.groupBy("payer").agg(
         *[F.avg(f).alias(f"mean_{f}") for f in FEATURES],
         *[F.stddev_pop(f).alias(f"sd_{f}") for f in FEATURES],
+        *[(F.min(f) == F.max(f)).alias(f"same_{f}") for f in FEATURES],
+        F.count(F.lit(1)).alias("rows"),
     )
     usable = score.select(
         "payer", *[F.col(f).isNotNull().alias(f"use_{f}") for f in FEATURES]
@@ -129,7 +131,7 @@ def scaled_features(train: DataFrame, score: DataFrame) -> DataFrame:
     zs = []
     for f in FEATURES:
         mean, sd = F.col(f"mean_{f}"), F.col(f"sd_{f}")
-        constant = sd <= F.lit(CONSTANT_TOLERANCE) * F.greatest(F.lit(1.0), F.abs(mean))
+        constant = F.col(f"same_{f}") | (sd <= F.col("rows") * F.lit(ROUNDING) * F.abs(mean))
         scale = F.when(constant, F.lit(1.0)).otherwise(sd)
         zs.append(F.when(F.col(f"use_{f}"), (F.col(f) - mean) / scale).alias(f"z_{f}"))
     return joined.select("payer", "month", "role", *zs)

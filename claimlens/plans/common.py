@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 
@@ -28,9 +29,14 @@ def load_clean(spark: SparkSession, data_dir: str, fill_unknown: bool = True) ->
     )
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder for a job's written tables: ``out_dir`` or one under the work dir."""
-    return out_dir or os.path.join(work_dir(spark), "claimlens", job)
+def output_dir(spark: SparkSession, job: str, data_dir: str, out_dir: str | None = None) -> str:
+    """Folder for a job's written tables: ``out_dir`` or one under the work dir.
+
+    Each data folder has its own there, so a run on other data leaves the
+    results of earlier ones alone.
+    """
+    source = hashlib.sha256(data_dir.encode()).hexdigest()[:16]
+    return out_dir or os.path.join(work_dir(spark), "claimlens", job, source)
 
 
 def write_table(

@@ -74,7 +74,7 @@ def two_month_root_cause(
     pair = materialize(load_clean(spark, data_dir).filter(
         F.col("month").isin(compare.as_date(m_prev), compare.as_date(m_cur))
     ))
-    base = output_dir(spark, "two_month_root_cause", out_dir)
+    base = output_dir(spark, "two_month_root_cause", data_dir, out_dir)
     outputs = {
         "category_drops": compare.net_changes(pair, "service_category", m_prev, m_cur, TOP),
         "payer_drops": compare.net_changes(pair, "payer", m_prev, m_cur, TOP),

@@ -45,7 +45,7 @@ def payer_combo_report(
     """Top-payer mix and month-pair change, written one folder per payer."""
     clean = load_clean(spark, data_dir)
     combo_mix, delta = _top_payer_delta(clean, 15, m_prev, m_cur)
-    base = output_dir(spark, "payer_combo_report", out_dir)
+    base = output_dir(spark, "payer_combo_report", data_dir, out_dir)
     write_table(combo_mix, os.path.join(base, "mix"), ("payer",), read_back=False)
     return write_table(delta, os.path.join(base, "delta"), ("payer",))
 
@@ -55,5 +55,5 @@ def write_payer_reports(
 ) -> DataFrame:
     """Every payer's combo mix as a table partitioned by payer, read back."""
     combo_mix = mix.payer_combo_mix(load_clean(spark, data_dir), 8, "net")
-    path = os.path.join(output_dir(spark, "write_payer_reports", out_dir), "payer_combo_mix")
+    path = os.path.join(output_dir(spark, "write_payer_reports", data_dir, out_dir), "payer_combo_mix")
     return write_table(combo_mix, path, ("payer",))

@@ -31,7 +31,7 @@ def clean_claims(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     clean = cleaning.clean_claims(
         raw, read_category_rules(spark, data_dir), read_specialty_aliases(spark, data_dir)
     )
-    table = write_table(clean, output_dir(spark, "clean_claims", out_dir), ("month",))
+    table = write_table(clean, output_dir(spark, "clean_claims", data_dir, out_dir), ("month",))
     metrics = obs.get
     log.warning(
         "clean_claims: %s rows read, %s with an invalid month",
@@ -136,7 +136,7 @@ def claims_quality_report(
     reads that table, so the feed is cleaned a single time. Side outputs:
     ``category_quality``, ``category_totals`` and ``monthly_by_category``.
     """
-    base = output_dir(spark, "claims_quality_report", out_dir)
+    base = output_dir(spark, "claims_quality_report", data_dir, out_dir)
     raw = read_claims(spark, data_dir)
     clean = cleaning.clean_claims(
         raw, read_category_rules(spark, data_dir), read_specialty_aliases(spark, data_dir)

@@ -45,12 +45,12 @@ WITH feat AS (
   WHERE payer IN (SELECT payer FROM stats)
 )
 SELECT r.payer, r.month, r.role,
-  CASE WHEN u.net_t IS NOT NULL THEN (r.net_t - s.mean_net_t) / CASE WHEN s.sd_net_t <= 1e-9 * greatest(1.0, abs(s.mean_net_t)) THEN 1.0 ELSE s.sd_net_t END END AS z_net_t,
-  CASE WHEN u.net_lag1 IS NOT NULL THEN (r.net_lag1 - s.mean_net_lag1) / CASE WHEN s.sd_net_lag1 <= 1e-9 * greatest(1.0, abs(s.mean_net_lag1)) THEN 1.0 ELSE s.sd_net_lag1 END END AS z_net_lag1,
-  CASE WHEN u.mom_t IS NOT NULL THEN (r.mom_t - s.mean_mom_t) / CASE WHEN s.sd_mom_t <= 1e-9 * greatest(1.0, abs(s.mean_mom_t)) THEN 1.0 ELSE s.sd_mom_t END END AS z_mom_t,
-  CASE WHEN u.ma3_t IS NOT NULL THEN (r.ma3_t - s.mean_ma3_t) / CASE WHEN s.sd_ma3_t <= 1e-9 * greatest(1.0, abs(s.mean_ma3_t)) THEN 1.0 ELSE s.sd_ma3_t END END AS z_ma3_t,
-  CASE WHEN u.share_t IS NOT NULL THEN (r.share_t - s.mean_share_t) / CASE WHEN s.sd_share_t <= 1e-9 * greatest(1.0, abs(s.mean_share_t)) THEN 1.0 ELSE s.sd_share_t END END AS z_share_t,
-  CASE WHEN u.hhi_t IS NOT NULL THEN (r.hhi_t - s.mean_hhi_t) / CASE WHEN s.sd_hhi_t <= 1e-9 * greatest(1.0, abs(s.mean_hhi_t)) THEN 1.0 ELSE s.sd_hhi_t END END AS z_hhi_t,
-  CASE WHEN u.sin_m IS NOT NULL THEN (r.sin_m - s.mean_sin_m) / CASE WHEN s.sd_sin_m <= 1e-9 * greatest(1.0, abs(s.mean_sin_m)) THEN 1.0 ELSE s.sd_sin_m END END AS z_sin_m,
-  CASE WHEN u.cos_m IS NOT NULL THEN (r.cos_m - s.mean_cos_m) / CASE WHEN s.sd_cos_m <= 1e-9 * greatest(1.0, abs(s.mean_cos_m)) THEN 1.0 ELSE s.sd_cos_m END END AS z_cos_m
+  CASE WHEN u.net_t IS NOT NULL THEN (r.net_t - s.mean_net_t) / CASE WHEN s.sd_net_t <= s.n * 2.2e-16 * abs(s.mean_net_t) THEN 1.0 ELSE s.sd_net_t END END AS z_net_t,
+  CASE WHEN u.net_lag1 IS NOT NULL THEN (r.net_lag1 - s.mean_net_lag1) / CASE WHEN s.sd_net_lag1 <= s.n * 2.2e-16 * abs(s.mean_net_lag1) THEN 1.0 ELSE s.sd_net_lag1 END END AS z_net_lag1,
+  CASE WHEN u.mom_t IS NOT NULL THEN (r.mom_t - s.mean_mom_t) / CASE WHEN s.sd_mom_t <= s.n * 2.2e-16 * abs(s.mean_mom_t) THEN 1.0 ELSE s.sd_mom_t END END AS z_mom_t,
+  CASE WHEN u.ma3_t IS NOT NULL THEN (r.ma3_t - s.mean_ma3_t) / CASE WHEN s.sd_ma3_t <= s.n * 2.2e-16 * abs(s.mean_ma3_t) THEN 1.0 ELSE s.sd_ma3_t END END AS z_ma3_t,
+  CASE WHEN u.share_t IS NOT NULL THEN (r.share_t - s.mean_share_t) / CASE WHEN s.sd_share_t <= s.n * 2.2e-16 * abs(s.mean_share_t) THEN 1.0 ELSE s.sd_share_t END END AS z_share_t,
+  CASE WHEN u.hhi_t IS NOT NULL THEN (r.hhi_t - s.mean_hhi_t) / CASE WHEN s.sd_hhi_t <= s.n * 2.2e-16 * abs(s.mean_hhi_t) THEN 1.0 ELSE s.sd_hhi_t END END AS z_hhi_t,
+  CASE WHEN u.sin_m IS NOT NULL THEN (r.sin_m - s.mean_sin_m) / CASE WHEN s.sd_sin_m <= s.n * 2.2e-16 * abs(s.mean_sin_m) THEN 1.0 ELSE s.sd_sin_m END END AS z_sin_m,
+  CASE WHEN u.cos_m IS NOT NULL THEN (r.cos_m - s.mean_cos_m) / CASE WHEN s.sd_cos_m <= s.n * 2.2e-16 * abs(s.mean_cos_m) THEN 1.0 ELSE s.sd_cos_m END END AS z_cos_m
 FROM rows r JOIN stats s USING (payer) JOIN score u USING (payer)

@@ -145,6 +145,6 @@ def payer_trend_report(
     report = series.join(labels, "payer", "left").select(
         "payer", "month", "net", "net_ma3", "mom", "median_abs_mom", "label"
     )
-    path = os.path.join(output_dir(spark, "payer_trend_report", out_dir), "trends")
+    path = os.path.join(output_dir(spark, "payer_trend_report", data_dir, out_dir), "trends")
     return write_table(report, path, ("payer",))
 

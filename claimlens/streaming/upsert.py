@@ -2,11 +2,10 @@
 
 A streaming aggregation keyed by (month, payer) holds the running totals in
 the checkpointed state store and, in update mode, emits the new totals of the
-keys a batch touched. Each batch then replaces exactly those keys: the touched
-months of the summary (partitioned by month) are rebuilt from their untouched
-rows plus the updated rows and overwritten partition by partition. Because
-the emitted rows are full totals, not increments, a replayed batch rewrites
-the same values.
+keys a batch touched. Each batch appends them under its own number, and readers
+take the latest totals of each key. Nothing that an earlier batch wrote is
+replaced, so a crash at any point loses no rows, and a replayed batch writes the
+same values again.
 """
 
 from __future__ import annotations
@@ -15,10 +14,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimlens.functions import neg_part, pos_part, sum0
 from claimlens.operators.cleaning import clean_claims
-from claimlens.operators.common import months_broadcast, work_dir
+from claimlens.operators.common import work_dir
 from claimlens.streaming.feed import read_claim_stream, run_until_drained
 
 SUMMARY_COLUMNS = ("month", "payer", "pos", "neg", "net", "rows", "last_received_at")
@@ -36,33 +36,18 @@ def payer_month_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def merge_by_key(spark: SparkSession, summary_dir: str, updates: DataFrame) -> None:
-    """Replace the rows of the keys in ``updates``; keep all other rows."""
-    updates = updates.select(*SUMMARY_COLUMNS)
-    touched = updates.select("month").distinct()
-    if _has_table(spark, summary_dir):
-        current = spark.read.parquet(summary_dir).select(*SUMMARY_COLUMNS)
-        kept = current.join(months_broadcast(touched), "month", "left_semi").join(
-            updates.select("month", "payer"), ["month", "payer"], "left_anti"
-        )
-        merged = kept.unionByName(updates)
-    else:
-        merged = updates
-    # The merge reads the partitions it replaces; materialise it first.
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
-        .parquet(summary_dir)
-    )
+def append_totals(summary_dir: str, updates: DataFrame, batch_id: int) -> None:
+    """Keep a batch's totals in a folder of their own; a replay replaces only that folder."""
+    updates.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{summary_dir}/batch={batch_id}")
 
 
-def _has_table(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table already exists at ``path``."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
+def read_summary(spark: SparkSession, summary_dir: str, schema: StructType) -> DataFrame:
+    """The latest totals of every (month, payer)."""
+    batches = spark.read.schema(schema.add("batch", "long")).parquet(summary_dir)
+    latest = batches.groupBy("month", "payer").agg(
+        F.max_by(F.struct(*SUMMARY_COLUMNS[2:]), "batch").alias("latest")
+    )
+    return latest.select("month", "payer", "latest.*")
 
 
 def payer_month_summary_upsert(
@@ -82,7 +67,7 @@ def payer_month_summary_upsert(
     totals = payer_month_totals(clean_claims(raw, rules, aliases))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, summary_dir, batch)
+        append_totals(summary_dir, batch, batch_id)
 
     def starter(trigger):
         return (
@@ -94,4 +79,4 @@ def payer_month_summary_upsert(
         )
 
     run_until_drained(starter, stop_after_batches)
-    return spark.read.parquet(summary_dir).select(*SUMMARY_COLUMNS)
+    return read_summary(spark, summary_dir, totals.select(*SUMMARY_COLUMNS).schema)

@@ -1,4 +1,4 @@
-"""Shared operator helpers: month grids, materialized aggregates, bounded broadcasts."""
+"""Shared operator helpers: month grids and materialized aggregates."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from claimlens.operators.common import bounded_broadcast, materialize, month_grid
+from claimlens.operators.common import materialize, month_grid
 
 
 def _plan(df) -> str:
@@ -42,12 +42,5 @@ def test_materialize_keeps_rows_and_schema(spark):
     stored = materialize(df)
     assert stored.schema == df.schema
     assert sorted(stored.collect()) == sorted(df.collect())
-    assert "Range" not in _plan(stored)
-
-
-def test_bounded_broadcast_marks_only_small_tables(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.createDataFrame([(1, "x"), (2, "y")], "k long, tag string")
-    joined = big.join(bounded_broadcast(small, max_rows=10), "k")
-    assert "BroadcastHashJoin" in _plan(joined)
-    assert bounded_broadcast(small, max_rows=1) is small
+    assert "InMemoryTableScan" in _plan(stored)
+    stored.unpersist()

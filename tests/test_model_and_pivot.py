@@ -8,6 +8,7 @@ the models, and the report must give every requested payer exactly one row.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -32,15 +33,19 @@ def _folder(name: str) -> str:
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_wide_panel_round_trips_to_long_panel(spark, folder):
+def test_wide_panel_round_trips_to_long_panel(spark, folder, tmp_path):
     data_dir = _folder(folder)
-    wide = trends.monthly_category_wide(spark, data_dir).toPandas()
+    trends.monthly_category_wide(spark, data_dir).write.parquet(str(tmp_path / "wide"))
+    wide = spark.read.parquet(str(tmp_path / "wide")).toPandas()
     long = trends.monthly_by_category(spark, data_dir).toPandas()
     categories = sorted(set(long["service_category"]))
-    assert sorted(c for c in wide.columns if c != "month") == categories
+    names = [c for c in wide.columns if c != "month"]
+    assert len({c.lower() for c in names}) == len(names) == len(categories)
+    column = dict(zip(categories, names, strict=True))
+    assert all(column[c] == c or column[c] == f"{c} (2)" for c in categories)
     assert len(wide) == long["month"].nunique() == wide["month"].nunique()
     melted = {
-        (row["month"], c): float(row[c]) for _, row in wide.iterrows() for c in categories
+        (row["month"], c): float(row[column[c]]) for _, row in wide.iterrows() for c in categories
     }
     expected = {
         (r.month, r.service_category): float(r.net) for r in long.itertuples()
@@ -127,3 +132,15 @@ def test_report_gives_each_requested_payer_one_row(spark, folder):
             assert row.prob is None or math.isnan(row.prob)
         if row.status == "unknown_payer":
             assert row.payer not in stats.index or row.payer is None
+
+
+def test_tiny_shares_still_count_as_a_feature(spark):
+    """A payer whose share of the total is near 1e-10 keeps a share feature of deviation 1."""
+    months = [dt.date(2023, m, 1) for m in range(1, 13)]
+    values = {f: 1.0 for f in risk_ops.FEATURES}
+    rows = [("Small", m, *[(values | {"share_t": 1e-10 * (1 + k % 3)})[f] for f in risk_ops.FEATURES]) for k, m in enumerate(months)]
+    columns = ", ".join(f"{f} double" for f in risk_ops.FEATURES)
+    train = spark.createDataFrame(rows, f"payer string, month date, {columns}")
+    scaled = risk_ops.scaled_features(train, train.where("month = date'2023-12-01'")).where("role = 'train'").toPandas()
+    assert scaled["z_share_t"].std(ddof=0) == pytest.approx(1.0)
+    assert (scaled["z_net_t"] == 0).all()
