@@ -150,7 +150,7 @@ class CharacterModels:
         return values, weights
 
     def mean_scores(self, texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Mean log-probability of a character of each text under each class, and its characters."""
+        """Mean log-probability of a character of each text under each class, and its characters; 0 if none is a letter."""
         texts = [text or "" for text in texts]
         sums, sizes, at = np.zeros((len(texts), len(self.labels))), np.zeros(len(texts), np.int64), 0
         while at < len(texts):
@@ -165,7 +165,7 @@ class CharacterModels:
     def _sums(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         hashes, text_of = ngrams(texts, self.order)
         left = np.flatnonzero(text_of >= 0)
-        text_of = text_of[left]
+        text_of, lettered = text_of[left], hashes[0][left] > _EDGE + 1
         values = np.zeros((len(left), len(self.labels)), np.float32)
         open_ = np.arange(len(left))
         for n in reversed(range(self.order)):
@@ -177,5 +177,6 @@ class CharacterModels:
                 break
             values[open_] += self.backoffs[n - 1][self.arrays[n - 1].find(hashes[n - 1][left - 1])] if n else self.unseen
         sizes = np.bincount(text_of, minlength=len(texts))
+        sizes[np.bincount(text_of, lettered, len(texts)) == 0] = 0
         sums = np.stack([np.bincount(text_of, values[:, c], len(texts)) for c in range(len(self.labels))], axis=1)
         return sums, sizes

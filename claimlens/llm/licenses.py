@@ -54,7 +54,7 @@ def _telling_words(bigrams: list[str], similarity: float) -> set[str]:
 
 
 def scan_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, similarity: float = SIMILARITY) -> DataFrame:
-    """The licences that each document's lines and paragraphs grant.
+    """The licences that each document's lines and paragraphs grant, each by its closest notice.
 
     Reads doc_id and text. Returns doc_id, licenses (sorted, each once), license (of the most
     similar notice; a tie goes to the first by name) and similarity, with a row for each row of
@@ -79,18 +79,18 @@ def scan_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
         pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
         return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
 
-    def compared(pairs: Column) -> Column:
+    def closest(pairs: Column) -> Column:
         scores = [
             F.struct(
-                F.when(F.size(pairs).between(low * len(own), high * len(own)), 2 * F.size(F.array_intersect(pairs, F.lit(own))) / (F.size(pairs) + len(own))).otherwise(0.0).alias("similarity"),
+                F.when(F.size(pairs).between(low * len(own), high * len(own)), -2 * F.size(F.array_intersect(pairs, F.lit(own))) / (F.size(pairs) + len(own))).otherwise(0.0).alias("distance"),
                 F.lit(name).alias("license"),
             )
             for name, own in templates
         ]
-        return F.array(*scores)
+        return F.array_min(F.array(*scores))
 
-    matches = F.filter(F.flatten(F.transform(F.transform(passages, bigrams), compared)), lambda x: x["similarity"] >= similarity)
-    first = F.get(F.array_sort(F.transform("matches", lambda x: F.struct((-x["similarity"]).alias("distance"), x["license"].alias("license")))), F.lit(0))
+    matches = F.filter(F.transform(F.transform(passages, bigrams), closest), lambda x: x["distance"] <= -similarity)
+    first = F.array_min("matches")
     return documents.select("doc_id", F.when(text.rlike(pattern), matches).alias("matches")).select(
         "doc_id",
         F.coalesce(F.array_sort(F.array_distinct("matches.license")), F.array().cast("array<string>")).alias("licenses"),
