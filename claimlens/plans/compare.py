@@ -46,6 +46,17 @@ def payer_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def specialty_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Specialties whose net fell most, and those whose net rose most."""
+    clean = load_clean(spark, data_dir)
+    sides = [
+        compare.net_changes(clean, "claim_specialty", M_PREV, M_CUR, TOP, falls_first=falls)
+        .select(F.lit(name).alias("direction"), "*")
+        for name, falls in (("drop", True), ("gain", False))
+    ]
+    return sides[0].unionByName(sides[1])
+
+
 def category_volume_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross change per category split into volume and price."""
     return compare.volume_price(load_clean(spark, data_dir), "service_category", M_PREV, M_CUR, TOP)
