@@ -132,9 +132,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAM
         .distinct()
         .groupBy("beginning")
         .agg(F.first("context").alias("context"), F.count_if(~F.col("toxic")).alias("ordinary"), F.count_if("toxic").alias("toxic"))
-        .toPandas()
+        .toArrow()
     )
-    model = ToxicityModel(counts["beginning"].to_numpy().view(np.uint64), counts["context"].to_numpy(), counts["ordinary"].to_numpy(float), counts["toxic"].to_numpy(float))
+    model = ToxicityModel(counts["beginning"].to_numpy().view(np.uint64), counts["context"].to_numpy(), counts["ordinary"].to_numpy().astype(float), counts["toxic"].to_numpy().astype(float))
     held = _scored(texts.where("number % 4 = 0").select("doc_id", "text", "label"), model, "evidence", "label int").toPandas()
     if len(held):
         toxic = held["label"].to_numpy(float)
