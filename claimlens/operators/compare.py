@@ -65,6 +65,21 @@ def period_deltas(
     return agg.withColumn("delta", F.col("net_cur") - F.col("net_prev"))
 
 
+def month_member_sums(clean: DataFrame, keys: tuple[str, ...], m_prev, m_cur) -> DataFrame:
+    """Both months' sums per ``keys``, from which coarser comparisons roll up.
+
+    ``paid_amount`` is the net, ``gross`` the sum and ``gross_lines`` the number
+    of positive lines.
+    """
+    a = F.col("paid_amount")
+    pair = clean.filter(F.col("month").isin(as_date(m_prev), as_date(m_cur)))
+    return pair.groupBy("month", *keys).agg(
+        sum0(a).alias("paid_amount"),
+        sum0(F.when(a > 0, a)).alias("gross"),
+        F.count_if(a > 0).alias("gross_lines"),
+    )
+
+
 def net_changes(
     clean: DataFrame, dim: str, m_prev, m_cur, top: int = 15, falls_first: bool = True,
     amount: str = "paid_amount",
@@ -81,20 +96,22 @@ def net_changes(
 
 
 def volume_price(
-    clean: DataFrame, dim: str, m_prev, m_cur, top: int = 15, amount: str = "paid_amount"
+    clean: DataFrame, dim: str, m_prev, m_cur, top: int = 15, amount: str = "paid_amount",
+    lines: str | None = None,
 ) -> DataFrame:
     """Change in gross paid split into line count and average line amount.
 
     Only positive lines count. Sorted by ``d_sum`` ascending, then ``dim``.
+    For rows from :func:`month_member_sums`, ``lines`` names their line count.
     """
     prev, cur = as_date(m_prev), as_date(m_cur)
-    a = F.col(amount)
+    a, n = F.col(amount), F.col(lines) if lines else F.lit(1)
     pair = clean.filter(F.col("month").isin(prev, cur) & (a > 0))
     agg = pair.groupBy(dim).agg(
         sum0(F.when(F.col("month") == prev, a)).alias("sum_prev"),
         sum0(F.when(F.col("month") == cur, a)).alias("sum_cur"),
-        F.count_if(F.col("month") == prev).alias("rows_prev"),
-        F.count_if(F.col("month") == cur).alias("rows_cur"),
+        F.sum(F.when(F.col("month") == prev, n).otherwise(0)).alias("rows_prev"),
+        F.sum(F.when(F.col("month") == cur, n).otherwise(0)).alias("rows_cur"),
     )
     agg = (
         agg.withColumn("avg_prev", safe_ratio(F.col("sum_prev"), F.col("rows_prev")))
@@ -133,3 +150,33 @@ def drop_drilldown(
     return _ranked(
         joined, [F.col("delta").asc(), F.col(detail).asc()], top, partition=(group,)
     ).select(group, group_rank, detail, "delta", "rank")
+
+
+def share_shift(clean: DataFrame, dim: str, m_prev, m_cur) -> DataFrame:
+    """Each member's change in share between two months, and what moved its net.
+
+    The change in net is a volume effect (the old share of the change in the
+    total) plus a mix effect (the change in share of the new total). Shares and
+    what follows from them are null where a month's total is 0.
+    """
+    nets = materialize(period_deltas(clean, (dim,), m_prev, m_cur))
+    sides = ("prev", "cur")
+    totals = nets.agg(F.struct(*[F.sum(f"net_{s}").cast("double").alias(s) for s in sides])).scalar()
+    shares = nets.withColumn("total", totals)
+    for s in sides:
+        shares = shares.withColumn(f"share_{s}", safe_ratio(F.col(f"net_{s}"), F.col(f"total.{s}")))
+    squares = [F.coalesce(F.sum(F.col(f"share_{s}") * F.col(f"share_{s}")), F.lit(0.0)).alias(s) for s in sides]
+    hhi = shares.agg(F.struct(*squares)).scalar()
+    change = F.col("share_cur") - F.col("share_prev")
+    return shares.withColumn("hhi", hhi).select(
+        dim,
+        "net_prev",
+        "net_cur",
+        "share_prev",
+        "share_cur",
+        change.alias("share_change"),
+        (F.col("share_prev") * (F.col("total.cur") - F.col("total.prev"))).alias("volume_effect"),
+        (change * F.col("total.cur")).alias("mix_effect"),
+        F.col("hhi.prev").alias("hhi_prev"),
+        F.col("hhi.cur").alias("hhi_cur"),
+    )

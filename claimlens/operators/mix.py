@@ -8,13 +8,13 @@ built only for the pooled members, at most ``top_n + 1`` per payer and month.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions import strip_ws, sum0
+from claimlens.functions import safe_ratio, strip_ws, sum0
 from claimlens.operators.common import materialize
 from claimlens.operators.compare import as_date
-from claimlens.operators.panel import value_expr, with_share
+from claimlens.operators.panel import value_expr
 from claimlens.operators.ranking import pool_other, rank_members
 
 SEPARATOR = " · "  # space, middle dot, space
@@ -87,8 +87,10 @@ def payer_combo_mix(
     filled = filled.withColumn(
         "value", F.coalesce(F.col("value"), F.lit(0).cast(pooled.schema["value"].dataType))
     )
-    shared = with_share(filled, "value", partition=("payer", "month"))
-    return shared.select("payer", "month", "combo", "is_other", "rank", "value", "share")
+    # At most top_n + 1 rows share a payer and month here.
+    total = F.sum("value").over(Window.partitionBy("payer", "month"))
+    share = safe_ratio(F.col("value"), total).alias("share")
+    return filled.select("payer", "month", "combo", "is_other", "rank", "value", share)
 
 
 def payer_combo_delta(mix: DataFrame, months: DataFrame) -> DataFrame:

@@ -91,11 +91,15 @@ def dense_panel(
     return zero_fill(sums, members, months, (out,)).select("month", dim, out)
 
 
-def with_share(panel: DataFrame, value: str, partition: tuple[str, ...] = ("month",),
-               out: str = "share") -> DataFrame:
-    """``value`` divided by its total over ``partition``; null when it is 0."""
-    total = F.sum(F.col(value)).over(Window.partitionBy(*partition))
-    return panel.withColumn(out, safe_ratio(F.col(value), total))
+def with_share(panel: DataFrame, value: str, out: str = "share") -> DataFrame:
+    """``value`` divided by its month's total; null when that is 0.
+
+    The totals are one row a month and joined back, so a month's members never
+    have to meet in one task.
+    """
+    totals = panel.groupBy("month").agg(F.sum(value).alias("_cl_total"))
+    joined = panel.join(months_broadcast(totals), "month")
+    return joined.withColumn(out, safe_ratio(F.col(value), F.col("_cl_total"))).drop("_cl_total")
 
 
 def hhi_by_month(panel: DataFrame, value: str = "net", dim: str = "payer") -> DataFrame:

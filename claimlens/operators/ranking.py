@@ -30,6 +30,26 @@ def top_members(
     return rank_members(totals, member, total, partition).filter(F.col("rank") <= k)
 
 
+def pool_rest(
+    sums: DataFrame, top: DataFrame, member: str, top_n: int, value: str = "value"
+) -> DataFrame:
+    """Monthly sums of the members in ``top``, the rest pooled into ``Other``.
+
+    ``sums`` has (month, member, value); ``top`` holds (member, rank) of at most
+    ``top_n`` members and is broadcast. Members outside it are never ranked, so
+    their number doesn't matter. ``Other`` exists only if there are such members.
+    """
+    value_type = sums.schema[value].dataType
+    labelled = sums.join(F.broadcast(top.select(member, "rank")), member, "left")
+    is_other = F.col("rank").isNull()
+    return labelled.groupBy(
+        "month",
+        F.when(is_other, F.lit(OTHER)).otherwise(F.col(member)).alias(member),
+        is_other.alias("is_other"),
+        F.coalesce("rank", F.lit(top_n + 1)).cast("bigint").alias("rank"),
+    ).agg(sum0(F.col(value)).cast(value_type).alias(value))
+
+
 def pool_other(
     sums: DataFrame,
     ranks: DataFrame,

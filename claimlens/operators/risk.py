@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -27,9 +27,18 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from claimlens.functions import month_cycle, next_month, round_half_even
+from claimlens.functions import month_cycle, next_month, round_half_even, safe_ratio, sum0
 from claimlens.operators import logistic
-from claimlens.operators.panel import with_share
+from claimlens.operators.common import materialize, months_broadcast
+from claimlens.operators.panel import (
+    drop_latest_month,
+    hhi_by_month,
+    monthly_sums,
+    observed_months,
+    ranked_months,
+    with_share,
+    zero_fill,
+)
 from claimlens.operators.series import drop_label, mom_change, series_window
 
 FEATURES = ("net_t", "net_lag1", "mom_t", "ma3_t", "share_t", "hhi_t", "sin_m", "cos_m")
@@ -48,9 +57,8 @@ def payer_features(panel: DataFrame, threshold: float = DROP_THRESHOLD) -> DataF
     """
     w = series_window(("payer",))
     net = F.col("net")
-    df = with_share(panel, "net", ("month",), "share_t")
-    month_w = Window.partitionBy("month")
-    hhi = F.coalesce(F.sum(F.col("share_t") * F.col("share_t")).over(month_w), F.lit(0.0))
+    concentration = months_broadcast(hhi_by_month(panel).withColumnRenamed("hhi", "hhi_t"))
+    df = with_share(panel, "net", "share_t").join(concentration, "month")
     sin_m, cos_m = month_cycle(F.col("month"))
     frame = w.rowsBetween(-2, 0)
     prev = F.lag(net).over(w)
@@ -62,16 +70,28 @@ def payer_features(panel: DataFrame, threshold: float = DROP_THRESHOLD) -> DataF
         mom_change(net, prev).alias("mom_t"),
         (F.sum(net).over(frame).cast("double") / F.count(F.lit(1)).over(frame)).alias("ma3_t"),
         "share_t",
-        hhi.alias("hhi_t"),
+        "hhi_t",
         sin_m.alias("sin_m"),
         cos_m.alias("cos_m"),
         drop_label(net, F.lead(net).over(w), threshold).alias("label"),
     )
 
 
-def training_set(features: DataFrame) -> DataFrame:
-    """Rows with all eight features defined, and each payer's row count."""
+def training_set(
+    features: DataFrame, train_on_unlabelled: bool = True, skip_last: bool = False
+) -> DataFrame:
+    """Rows with all eight features defined, and each payer's row count.
+
+    The latest month has no next month to label it and counts as no drop.
+    ``train_on_unlabelled=False`` leaves it out. ``skip_last`` takes the latest
+    month as incomplete: it goes, and so does the month before, whose label
+    rests on it.
+    """
     complete = features.dropna(subset=list(FEATURES))
+    dropped = 2 if skip_last else 0 if train_on_unlabelled else 1
+    if dropped:
+        months = ranked_months(observed_months(features)).where(F.col("month_rank") > dropped)
+        complete = complete.join(months_broadcast(months.select("month")), "month", "left_semi")
     n_train = F.count(F.lit(1)).over(Window.partitionBy("payer"))
     return complete.withColumn("n_train", n_train.cast("bigint"))
 
@@ -235,3 +255,84 @@ def risk_report(
         "n_train",
         "status",
     )
+
+
+def drop_causes(clean: DataFrame, top: int = 15, threshold: float = DROP_THRESHOLD) -> DataFrame:
+    """For every sharp monthly fall of a payer, the pairs of service category and
+    specialty that lost most.
+
+    A fall is labelled as in :func:`payer_features`. The latest month is
+    incomplete and left out. Only the falls' two months are joined to the sums.
+    """
+    pair = ["service_category", "claim_specialty"]
+    sums = materialize(monthly_sums(clean, ("payer", *pair)))
+    by_payer = sums.groupBy("payer", "month").agg(F.sum("value").cast("decimal(28,2)").alias("net"))
+    panel = zero_fill(by_payer, by_payer.select("payer").distinct(), observed_months(sums), ("net",))
+    w = series_window(("payer",))
+    series = panel.select(
+        "payer", "month", "net", F.lag("month").over(w).alias("month_prev"), F.lag("net").over(w).alias("before")
+    )
+    falls = drop_latest_month(series).where(
+        (F.col("net") < F.col("before")) & (drop_label(F.col("before"), F.col("net"), threshold) == 1)
+    )
+    sides = falls.select(
+        "payer",
+        F.col("month").alias("fall"),
+        "month_prev",
+        (F.col("net") - F.col("before")).alias("payer_delta"),
+        F.explode(F.array("month_prev", "month")).alias("month"),
+    )
+    is_prev = F.col("month") == F.col("month_prev")
+    changes = (
+        sums.join(sides, ["payer", "month"])
+        .groupBy("payer", F.col("fall"), "month_prev", "payer_delta", *pair)
+        .agg(
+            sum0(F.when(is_prev, F.col("value"))).cast("decimal(28,2)").alias("net_prev"),
+            sum0(F.when(~is_prev, F.col("value"))).cast("decimal(28,2)").alias("net_cur"),
+        )
+        .withColumn("delta", F.col("net_cur") - F.col("net_prev"))
+    )
+    order = Window.partitionBy("payer", "fall").orderBy("delta", *pair)
+    ranked = changes.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= top)
+    return ranked.select(
+        "payer", F.col("fall").alias("month"), "month_prev", *pair, "net_prev", "net_cur", "delta", "rank",
+        "payer_delta", safe_ratio(F.col("delta"), F.col("payer_delta")).alias("contribution"),
+    )
+
+
+def backtest(features: DataFrame) -> DataFrame:
+    """The drop model of every payer, fitted before each month and scored on it.
+
+    Each payer and cutoff is a model of its own, with the months before the
+    cutoff to train on. ``dropped`` is null for the latest month, which is
+    incomplete. ``hit_rate`` is the payer's share of right predictions.
+    """
+    months = materialize(ranked_months(observed_months(features)))
+    pairs = months.select(
+        F.col("month").alias("cutoff"),
+        F.lag("month").over(Window.orderBy("month_rank")).alias("next"),
+        (F.col("month_rank") == 2).alias("last"),
+    ).where("next IS NOT NULL")
+    cutoffs = months.where("month_rank > 1").agg(F.sort_array(F.collect_list("month"))).scalar()
+
+    def key(cutoff: str) -> Column:
+        return F.concat(F.date_format(cutoff, "yyyy-MM-dd"), "payer")
+
+    known = features.withColumn("cutoffs", cutoffs).withColumn(
+        "cutoff", F.explode(F.filter("cutoffs", lambda c: c > F.col("month")))
+    )
+    train = materialize(training_set(known.select(key("cutoff").alias("payer"), "month", *FEATURES, "label")))
+    scored = features.join(months_broadcast(pairs), F.col("month") == F.col("cutoff"))
+    score = scored.select(key("cutoff").alias("payer"), "month", *FEATURES, F.col("next").alias("forecast_month"))
+    scaled = scaled_features(train, score)
+    models = fit_drop_models(fit_inputs(train, scaled, class_weights(train)))
+    report = risk_report(score, score, train, drop_probability(models, scaled, score))
+    outcomes = scored.select(
+        key("cutoff").alias("model"), F.col("payer").alias("of_payer"), "cutoff",
+        F.when(~F.col("last"), F.col("label") == 1).alias("dropped"),
+    )
+    hit = (F.col("prob") > 0.5) == F.col("dropped")
+    return report.join(outcomes, F.col("payer") == F.col("model")).select(
+        F.col("of_payer").alias("payer"), "cutoff", "month", "n_train", "status", "prob", "dropped", hit.alias("hit"),
+        F.avg(hit.cast("double")).over(Window.partitionBy("of_payer")).alias("hit_rate"),
+    )

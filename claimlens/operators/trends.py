@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.functions import month_text, round_half_even
-from claimlens.operators.common import materialize, month_grid
+from claimlens.functions import month_text, round_half_even, safe_ratio
+from claimlens.operators.common import materialize, months_broadcast
 from claimlens.operators.panel import (
     dense_panel,
     drop_latest_month,
@@ -23,8 +23,8 @@ from claimlens.operators.panel import (
     with_share,
     zero_fill,
 )
-from claimlens.operators.ranking import OTHER, pool_other, rank_members, top_members
-from claimlens.operators.series import median_abs_mom, stability_label, with_series
+from claimlens.operators.ranking import pool_rest, top_members
+from claimlens.operators.series import median_abs_mom, mom_change, stability_label, with_series
 
 
 def monthly_net_trend(clean: DataFrame, skip_last: bool = True) -> DataFrame:
@@ -61,12 +61,9 @@ def specialty_monthly(
     """
     sums = last_n_months(materialize(monthly_sums(clean, (dim,), value)), last_n)
     totals = sums.groupBy(dim).agg(F.sum("value").alias("total"))
-    ranks = rank_members(totals, dim, "total")
-    pooled, members = pool_other(sums, ranks, dim, top_n, "value")
-    grid = month_grid(members, observed_months(sums))
-    filled = grid.join(pooled, ["month", dim, "is_other", "rank"], "left").withColumn(
-        "value", F.coalesce(F.col("value"), F.lit(0).cast(pooled.schema["value"].dataType))
-    )
+    pooled = pool_rest(sums, top_members(totals, dim, top_n), dim, top_n)
+    members = pooled.select(dim, "is_other", "rank").distinct()
+    filled = zero_fill(pooled, members, observed_months(sums), ("value",))
     return filled.select("month", dim, "is_other", "rank", "value")
 
 
@@ -92,15 +89,19 @@ def specialty_trend(
     return series.select("month", dim, "is_other", "rank", "value", "share", "mom")
 
 
-def payer_sums(clean: DataFrame) -> DataFrame:
-    """Net per (month, payer) with claims, materialized for reuse."""
-    return materialize(monthly_sums(clean, ("payer",), "net", out="net"))
+def payer_sums(clean: DataFrame, value: str = "net") -> DataFrame:
+    """Net per (month, payer) with claims, materialized for reuse.
+
+    With another ``value`` (``pos`` or ``neg``), column ``net`` holds that measure.
+    """
+    return materialize(monthly_sums(clean, ("payer",), value, out="net"))
 
 
 def payer_panel(clean: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Zero-filled month x payer net panel over observed months.
 
-    ``sums`` may hold :func:`payer_sums` of ``clean`` computed already.
+    ``sums`` may hold :func:`payer_sums` of ``clean`` computed already, also of
+    another measure.
     """
     return dense_panel(clean, "payer", "net", out="net", sums=sums)
 
@@ -112,31 +113,21 @@ def payer_shares(panel: DataFrame) -> DataFrame:
     )
 
 
-def payer_shares_top(panel: DataFrame, top_n: int = 8, skip_last: bool = True) -> DataFrame:
-    """Shares of the ``top_n`` payers by all-time net plus pooled ``Other``.
+def payer_shares_top(sums: DataFrame, top_n: int = 8, skip_last: bool = True) -> DataFrame:
+    """Shares of the ``top_n`` payers by all-time total plus pooled ``Other``.
 
-    ``Other`` is the sum of the remaining payers' shares, 0 in a month whose
-    total is 0 (where each share is undefined).
+    ``sums`` is :func:`payer_sums`. The rest is pooled before absent months are
+    filled, so the grid has at most ``top_n + 1`` rows a month. ``Other`` is 0
+    in a month whose total is 0 (where each share is undefined).
     """
-    shares = payer_shares(panel)
-    totals = panel.groupBy("payer").agg(F.sum("net").alias("total"))
-    ranks = rank_members(totals, "payer", "total")
-    is_other = F.col("rank") > top_n
-    labelled = shares.join(ranks.select("payer", "rank"), "payer").select(
-        "month",
-        F.when(is_other, F.lit(OTHER)).otherwise(F.col("payer")).alias("payer"),
-        is_other.alias("is_other"),
-        F.when(is_other, F.lit(top_n + 1)).otherwise(F.col("rank")).cast("bigint").alias("rank"),
-        "share",
-    )
-    pooled = labelled.groupBy("month", "payer", "is_other", "rank").agg(
-        F.when(F.first("is_other"), F.coalesce(F.sum("share"), F.lit(0.0)))
-        .otherwise(F.first("share"))
-        .alias("share")
-    )
+    totals = sums.groupBy("payer").agg(F.sum("net").alias("total"))
+    pooled = pool_rest(sums, top_members(totals, "payer", top_n), "payer", top_n, "net")
+    members = pooled.select("payer", "is_other", "rank").distinct()
+    shares = with_share(zero_fill(pooled, members, observed_months(sums), ("net",)), "net")
     if skip_last:
-        pooled = drop_latest_month(pooled)
-    return pooled.select("month", "payer", "is_other", "rank", "share")
+        shares = drop_latest_month(shares)
+    share = F.when(F.col("is_other"), F.coalesce("share", F.lit(0.0))).otherwise(F.col("share"))
+    return shares.select("month", "payer", "is_other", "rank", share.alias("share"))
 
 
 def top_payers(
@@ -175,10 +166,48 @@ def payer_stability(trends: DataFrame, threshold: float = 0.10, last_n: int = 12
     )
 
 
+def gross_net_shares(clean: DataFrame, dim: str = "payer") -> DataFrame:
+    """Each member's monthly share of gross beside its share of net, and their gap."""
+    sums = materialize(monthly_totals(clean, (dim,)).select("month", dim, "pos", "net"))
+    panel = zero_fill(sums, sums.select(dim).distinct(), observed_months(sums), ("pos", "net"))
+    shares = with_share(with_share(panel, "pos", "share_pos"), "net", "share_net")
+    gap = (F.col("share_net") - F.col("share_pos")).alias("gap")
+    return shares.select("month", dim, "pos", "net", "share_pos", "share_net", gap)
+
+
+def monthly_scorecard(clean: DataFrame, dims: tuple[str, ...]) -> DataFrame:
+    """Rounded net, share, monthly and yearly change of the total and all members.
+
+    Every row counts towards the total and one member of each of ``dims`` in
+    the same aggregation. The latest month is incomplete and left out.
+    """
+    members = [F.struct(F.lit("total").alias("dimension"), F.lit("All").alias("member"))]
+    members += [F.struct(F.lit(d).alias("dimension"), F.col(d).alias("member")) for d in dims]
+    counted = clean.select("month", "paid_amount", F.inline(F.array(*members)))
+    sums = drop_latest_month(materialize(monthly_sums(counted, ("dimension", "member"), out="net")))
+    panel = zero_fill(sums, sums.select("dimension", "member").distinct(), observed_months(sums), ("net",))
+    totals = months_broadcast(sums.where("dimension = 'total'").select("month", F.col("net").alias("total")))
+    number = F.year("month") * 12 + F.month("month")
+    series = Window.partitionBy("dimension", "member")
+    before = F.lag("net").over(series.orderBy("month"))
+    year_before = F.max("net").over(series.orderBy(number).rangeBetween(-12, -12))
+    return panel.join(totals, "month").select(
+        month_text(F.col("month")).alias("month"),
+        "dimension",
+        "member",
+        round_half_even(F.col("net"), 0).cast("bigint").alias("net"),
+        round_half_even(safe_ratio(F.col("net"), F.col("total")) * 100, 1).alias("share_pct"),
+        round_half_even(mom_change(F.col("net"), before), 3).alias("mom"),
+        round_half_even(mom_change(F.col("net"), year_before), 3).alias("yoy"),
+    )
+
+
 __all__ = [
+    "gross_net_shares",
     "member_mom",
     "member_shares",
     "monthly_net_trend",
+    "monthly_scorecard",
     "net_trend_display",
     "payer_panel",
     "payer_sums",

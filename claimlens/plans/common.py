@@ -45,12 +45,15 @@ def write_table(
     """Write ``df`` as Parquet at ``path``, replacing an earlier run's output.
 
     With ``partition_by`` the table has one folder per value; Spark escapes
-    characters that are unsafe in folder names and restores them on read.
+    characters that are unsafe in folder names and restores them on read. Rows
+    of a value are brought together first, in parts of a useful file size, so
+    the number of files doesn't grow with the number of tasks.
     Returns the table read back with the original schema and column order.
     """
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     log.info("wrote %s", path)
     if not read_back:

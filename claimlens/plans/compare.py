@@ -78,23 +78,27 @@ def two_month_root_cause(
 ) -> DataFrame:
     """The whole root-cause run, cleaning the feed once.
 
-    Clean rows of the two months are written once to the shared work folder
-    and read back, which cuts the lineage and lets every side output reuse
-    them. Returns the specialty drill-down.
+    Every output rolls up from one set of sums per month, category, specialty
+    and payer. Returns the specialty drill-down.
     """
-    pair = materialize(load_clean(spark, data_dir).filter(
-        F.col("month").isin(compare.as_date(m_prev), compare.as_date(m_cur))
-    ))
+    keys = ("service_category", "claim_specialty", "payer")
+    pair = materialize(compare.month_member_sums(load_clean(spark, data_dir), keys, m_prev, m_cur))
+    gross = {"amount": "gross", "lines": "gross_lines"}
     base = output_dir(spark, "two_month_root_cause", data_dir, out_dir)
     outputs = {
         "category_drops": compare.net_changes(pair, "service_category", m_prev, m_cur, TOP),
         "payer_drops": compare.net_changes(pair, "payer", m_prev, m_cur, TOP),
         "category_gains": compare.net_changes(pair, "service_category", m_prev, m_cur, TOP, False),
         "payer_gains": compare.net_changes(pair, "payer", m_prev, m_cur, TOP, False),
-        "category_volume_price": compare.volume_price(pair, "service_category", m_prev, m_cur, TOP),
-        "payer_volume_price": compare.volume_price(pair, "payer", m_prev, m_cur, TOP),
+        "category_volume_price": compare.volume_price(pair, "service_category", m_prev, m_cur, TOP, **gross),
+        "payer_volume_price": compare.volume_price(pair, "payer", m_prev, m_cur, TOP, **gross),
     }
     for name, df in outputs.items():
         write_table(df, os.path.join(base, name), read_back=False)
     drill = compare.drop_drilldown(pair, m_prev, m_cur)
     return write_table(drill, os.path.join(base, "drop_drilldown"))
+
+
+def payer_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in each payer's share of net, apart from changes in volume."""
+    return compare.share_shift(load_clean(spark, data_dir), "payer", M_PREV, M_CUR)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.operators import compare, mix, trends
 from claimlens.operators.common import materialize
@@ -26,10 +27,11 @@ def payer_combo_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _top_payer_delta(clean: DataFrame, top_n: int, m_prev: str, m_cur: str):
-    top = trends.top_payers(clean, 3, 12)
-    months = compare.comparison_months(observed_months(clean), m_prev, m_cur)
-    sums = materialize(mix.select_payers(mix.payer_combo_sums(clean, "net"), top))
-    combo_mix = mix.payer_combo_mix(clean, top_n, "net", sums=sums)
+    sums = materialize(mix.payer_combo_sums(clean, "net"))
+    by_payer = sums.groupBy("month", "payer").agg(F.sum("value").alias("net"))
+    top = trends.top_payers(clean, 3, 12, by_payer)
+    months = compare.comparison_months(observed_months(sums), m_prev, m_cur)
+    combo_mix = mix.payer_combo_mix(clean, top_n, "net", sums=mix.select_payers(sums, top))
     return combo_mix, mix.payer_combo_delta(combo_mix, months)
 
 

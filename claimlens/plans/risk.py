@@ -89,3 +89,13 @@ def drop_risk_all_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability or failure reason for every payer in the feed."""
     run = _run(spark, data_dir)
     return run.report(run.score.select("payer"))
+
+
+def payer_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What lost most in every sharp monthly fall of every payer."""
+    return risk.drop_causes(load_clean(spark, data_dir))
+
+
+def drop_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each payer's drop model was right about past months."""
+    return risk.backtest(_run(spark, data_dir).features)

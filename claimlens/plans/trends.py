@@ -59,7 +59,7 @@ def payer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payer_shares_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of the eight largest payers plus Other, latest month left out."""
-    return trends.payer_shares_top(trends.payer_panel(load_clean(spark, data_dir)), 8)
+    return trends.payer_shares_top(trends.payer_sums(load_clean(spark, data_dir)), 8)
 
 
 def payer_hhi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,8 @@ def median_abs_mom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median |MoM| of every payer over its last twelve defined changes."""
     panel = trends.payer_panel(load_clean(spark, data_dir))
     stable = trends.payer_stability(trends.payer_trends(panel, min_rows=0))
-    return stable.select("payer", "median_abs_mom")
+    payers = panel.select("payer").distinct()
+    return payers.join(stable.select("payer", "median_abs_mom"), "payer", "left")
 
 
 def payer_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +149,14 @@ def payer_trend_report(
     path = os.path.join(output_dir(spark, "payer_trend_report", data_dir, out_dir), "trends")
     return write_table(report, path, ("payer",))
 
+
+def payer_gross_net_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payer's monthly share of gross beside its share of net."""
+    return trends.gross_net_shares(load_clean(spark, data_dir))
+
+
+def monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly figures to hand out, for the total and each category, payer and specialty."""
+    return trends.monthly_scorecard(
+        load_clean(spark, data_dir), ("service_category", "payer", "claim_specialty")
+    )

@@ -19,6 +19,7 @@ import os
 from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BinaryType,
@@ -36,6 +37,8 @@ log = logging.getLogger("claimlens")
 
 BATCH_COLUMN = "ingest_batch"
 REQUIRED_COLUMNS = CLAIM_COLUMNS
+# Files of one micro-batch; the others follow in the next ones.
+MAX_FILES = 1000
 TYPED_COLUMNS = {"claim_id": "bigint", "line_no": "int", "received_at": "timestamp"}
 # Layout of Spark's binaryFile source; only the path column is ever read.
 BINARY_FILE_SCHEMA = StructType(
@@ -115,7 +118,7 @@ def ingest_claim_files(
     spark: SparkSession,
     landing_dir: str,
     out_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = MAX_FILES,
     stop_after_batches: int | None = None,
 ) -> DataFrame:
     """Load the claim files that have landed; return the raw claims table.
@@ -132,9 +135,8 @@ def ingest_claim_files(
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.csv")
+        .option("maxFilesPerTrigger", str(max_files_per_trigger))
     )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     files = reader.load(landing_dir).select("path")
 
     def load(batch: DataFrame, batch_id: int) -> None:
@@ -156,8 +158,17 @@ def ingest_claim_files(
 
 
 def read_raw_table(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The raw claims table written by :func:`ingest_claim_files`."""
-    df = spark.read.parquet(raw_dir)
+    """The raw claims table written by :func:`ingest_claim_files`.
+
+    Extra columns of any batch are kept; they are null in batches without them.
+    The table is empty while no file has been accepted.
+    """
+    try:
+        df = spark.read.option("mergeSchema", "true").parquet(raw_dir)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], RAW_CLAIM_SCHEMA)
     extra = [c for c in df.columns if c not in CLAIM_COLUMNS and c != BATCH_COLUMN]
     return df.select(
         *[F.col(f.name).cast(f.dataType) for f in RAW_CLAIM_SCHEMA.fields], *extra
