@@ -88,8 +88,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's tokens in sequences of 4096: each piece with its sequence and offset."""
-    return pack_pieces(tokenised_pieces(read(spark, data_dir, "documents"), tokenizer_file(), with_ids=False).drop("ids"))
+    """Every document's tokens in sequences of 4096: each piece with its ids, sequence and offset."""
+    return pack_pieces(tokenised_pieces(read(spark, data_dir, "documents"), tokenizer_file()))
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,28 +90,30 @@ def word_encoder(file: str) -> WordEncoder:
     return WordEncoder(file)
 
 
-def tokenised_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS, with_ids: bool = True) -> DataFrame:
+def tokenised_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut each document's ids, with END_OF_DOCUMENT after them, into pieces of `capacity`.
 
-    Returns doc_id, piece, start, length, ids_crc32 (of the ids as little-endian 32-bit numbers) and
-    ids (null without `with_ids`). A null text counts as empty and gives one piece of one id.
+    Returns doc_id, piece, start, length and ids. A null text counts as empty and gives one piece of
+    one id.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
-                batch, rows = whole.slice(at, 500), []
+                batch, rows, parts = whole.slice(at, 500), [], []
                 for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
                     ids = np.append(encoder.encode(text), np.uint32(END_OF_DOCUMENT)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         part = ids[start : start + capacity]
-                        rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), part.astype(np.int32) if with_ids else None))
-                kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], ["doc_id", "piece", "start", "length", "ids_crc32", "ids"])
+                        rows.append((doc_id, piece, start, len(part)))
+                        parts.append(part)
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64()), strict=True)]
+                ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(ends, np.concatenate(parts).view(np.int32))], ["doc_id", "piece", "start", "length", "ids"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+        cut, "doc_id long, piece int, start long, length long, ids array<int>"
     )
 
 
@@ -235,9 +237,10 @@ class PackingPlan:
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int = GROUPS) -> DataFrame:
-    """`pieces` with sequence_id and offset, in as few sequences of `capacity` as the plan finds.
+    """`pieces` with their places, in as few sequences of `capacity` as the plan finds.
 
-    Reads doc_id, piece and length (1 to `capacity`) and keeps all columns. The pieces of a sequence
+    Reads doc_id, piece, length (1 to `capacity`) and ids, and keeps all columns. Adds ids_crc32 (of
+    the packed ids as little-endian 32-bit numbers), sequence_id and offset. The pieces of a sequence
     follow each other without gaps. Repeated rows are packed each. An empty table stays empty.
     """
     pieces = checkpointed(pieces)
@@ -262,7 +265,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int
             key = (batch.column("length").to_numpy() << 48) + batch.column("rank").to_numpy()
             run = np.searchsorted(keys, key, side="right") - 1
             kept = [name for name in batch.schema.names if name != "rank"]
-            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(sequences[run] + key - keys[run]), pa.array(offsets[run])], [*kept, "sequence_id", "offset"])
-
-    schema = ranked.drop("rank").schema.add("sequence_id", "long").add("offset", "long")
+            ids = batch.column("ids")
+            ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
+            digests = pa.array([zlib.crc32(values[start:end]) for start, end in zip(ends, ends[1:], strict=False)], pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [*map(batch.column, kept), digests, pa.array(sequences[run] + key - keys[run]), pa.array(offsets[run])], [*kept, "ids_crc32", "sequence_id", "offset"]
+            )
+
+    schema = ranked.drop("rank").schema.add("ids_crc32", "long").add("sequence_id", "long").add("offset", "long")
     return ranked.mapInArrow(place, schema)

@@ -42,7 +42,7 @@ def without_live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences."""
-    return pack_pieces(tokenised_pieces(docs, tokenizer_file(), with_ids=False).drop("ids"))
+    return pack_pieces(tokenised_pieces(docs, tokenizer_file()))
 
 
 STAGES = [

@@ -11,7 +11,9 @@ import zlib
 
 import pytest
 
+import corpus_pipeline
 from claimlens.llm.decontamination import benchmark_overlaps
+from claimlens.llm.jobs import packed_sequences
 from claimlens.llm.near_duplicates import near_duplicates
 from claimlens.llm.packing import PackingPlan, pack_pieces, tokenised_pieces
 from claimlens.llm.repeated_phrases import remove_repeated_phrases
@@ -104,6 +106,15 @@ def test_packed_pieces_hold_the_library_s_ids(table, rows):
         assert all(row.ids_crc32 == zlib.crc32(b"".join(x.to_bytes(4, "little") for x in row.ids)) for row in own)
 
 
+def test_the_packing_job_writes_every_token(spark, table, rows, tmp_path):
+    documents = table(rows)
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = packed_sequences(spark, str(tmp_path)).collect()
+    assert found and all(len(row.ids) == row.length and row.ids_crc32 == zlib.crc32(b"".join(x.to_bytes(4, "little") for x in row.ids)) for row in found)
+    last = corpus_pipeline.packed(spark, documents, str(tmp_path)).collect()
+    assert sorted((row.doc_id, row.piece, row.ids) for row in last) == sorted((row.doc_id, row.piece, row.ids) for row in found)
+
+
 def test_empty_tables_give_empty_results(spark, table):
     empty = table([])
     items = spark.createDataFrame([], "item_id long, text string")
