@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -68,6 +69,23 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, table, words):
     assert sorted((r.doc_id, r.item_id) for r in benchmark_overlaps(documents, items).collect()) == [(1, 7), (2, 7)]
 
 
+@pytest.mark.parametrize(("n", "changed"), [(20, 4), (19, 3), (15, 3), (14, 2), (10, 2), (9, 1), (5, 1), (4, 0), (1, 0)])
+def test_benchmark_items_are_found_wherever_words_are_replaced(spark, table, words, n, changed):
+    item = words(n, "abcdefghijklmnop").split()
+    places = list(itertools.combinations(range(n), changed))
+    documents = [(k, " ".join([words(3, "xyz"), *("other" if i in own else word for i, word in enumerate(item)), words(3, "xyz")])) for k, own in enumerate(places)]
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    assert benchmark_overlaps(table(documents), items).count() == len(places)
+
+
+def test_exact_excerpts_of_benchmark_items_are_found(spark, table, words):
+    item = words(40).split()
+    documents = table([(n, " ".join([words(20, "xyz"), *item[9 : 9 + n], words(20, "xyz")])) for n in (12, 13, 15, 20)])
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.n_words, r.similarity) for r in benchmark_overlaps(documents, items).collect()}
+    assert found == {13: (13, 1.0), 15: (13, 1.0), 20: (20, 1.0)}
+
+
 @pytest.mark.parametrize("lengths", [[4096] * 3 + [1] * 2, [2049] * 7, [3000, 1096] * 9, random.Random(3).sample(range(1, 4097), 3000)])
 def test_plan_packs_without_gaps(lengths):
     counts = collections.Counter(lengths)
