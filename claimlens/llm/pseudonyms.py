@@ -16,7 +16,7 @@ PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9-])(?:1[89]|2[01])[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9]|-[0-9])",
-    "phone": r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])",
+    "phone": r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
 }
 _ANY = "|".join(PATTERNS.values())
@@ -52,6 +52,28 @@ def _refilled(value: Column, digits: Column) -> Column:
     return F.array_join(F.transform(characters, lambda c, i: F.when(c.rlike("[0-9]") & (before(i) >= 0), F.substring(digits, before(i) + 1, F.lit(1))).otherwise(c)), "")
 
 
+def _card_numbers(value: Column) -> Column:
+    """Parts of `value` between separators with 13 digits or more and a valid check digit.
+
+    Each has what comes before and after it. The first and longest comes first.
+    """
+    groups = F.split(value, "[ -]")
+    length = lambda first, count: F.char_length(F.array_join(F.slice(groups, first, count), " "))
+
+    def part(first: Column, last: Column) -> Column:
+        start = F.when(first == 1, 0).otherwise(length(F.lit(1), first - 1) + 1)
+        size = length(first, last - first + 1)
+        return F.struct(F.substring(value, F.lit(1), start).alias("before"), F.substring(value, start + 1, size).alias("number"), F.substring(value, start + size + 1, F.char_length(value)).alias("after"))
+
+    def valid(x: Column) -> Column:
+        digits = F.regexp_replace(x["number"], "[^0-9]", "")
+        return (F.char_length(digits) >= 13) & (_luhn(F.substring(digits, F.lit(1), F.char_length(digits) - 1)) == F.substring(digits, -1, 1).cast("int"))
+
+    count = F.size(groups)
+    parts = F.transform(F.sequence(F.lit(1), count), lambda first: F.transform(F.sequence(count, first, F.lit(-1)), lambda last: part(first, last)))
+    return F.filter(F.flatten(parts), valid)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found by PATTERNS; null if the value isn't valid after all."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -68,15 +90,22 @@ def pseudonym(value: Column, key: str) -> Column:
     date_text = F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), (date["a"] * _DAYS[1] + date["b"]).cast("int")), "yyyy-MM-dd")
 
     local = F.substring(digits, -10, 10)
-    phone = _permuted(secret, F.lit("phone"), number(F.substring(local, 1, 3)) - 200, F.lit(800), number(F.substring(local, 4, 7)) - 2_000_000, F.lit(8_000_000))
-    phone_text = _refilled(value, F.concat((phone["a"] + 200).cast("string"), (phone["b"] + 2_000_000).cast("string")))
-
-    body = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
-    left = F.floor(F.char_length(body) / 2).cast("int")
-    right = F.char_length(body) - left
-    card = _permuted(secret, F.lit("card"), number(F.substring(body, F.lit(1), left)), power(left), number(F.substring(body, left + 1, right)), power(right))
-    renewed = F.concat(F.lpad(card["a"].cast("string"), left, "0"), F.lpad(card["b"].cast("string"), right, "0"))
-    card_text = F.when(_luhn(body) == F.substring(digits, -1, 1).cast("int"), _refilled(value, F.concat(renewed, _luhn(renewed).cast("string"))))
+    area, line = number(F.substring(local, 1, 3)), number(F.substring(local, 4, 7))
+    # Codes from 200 are in use, and those below are not; each kind is permuted by itself.
+    area_from, line_from = F.when(area < 200, 0).otherwise(200), F.when(line < 2_000_000, 0).otherwise(2_000_000)
+    phone = _permuted(secret, F.lit("phone"), area - area_from, F.when(area < 200, 200).otherwise(800), line - line_from, F.when(line < 2_000_000, 2_000_000).otherwise(8_000_000))
+    phone_text = _refilled(value, F.concat(F.lpad((phone["a"] + area_from).cast("string"), 3, "0"), F.lpad((phone["b"] + line_from).cast("string"), 7, "0")))
+
+    def card_text(card_number: Column) -> Column:
+        digits = F.regexp_replace(card_number, "[^0-9]", "")
+        body = F.substring(digits, F.lit(1), F.char_length(digits) - 1)
+        left = F.floor(F.char_length(body) / 2).cast("int")
+        right = F.char_length(body) - left
+        card = _permuted(secret, F.lit("card"), number(F.substring(body, F.lit(1), left)), power(left), number(F.substring(body, left + 1, right)), power(right))
+        renewed = F.concat(F.lpad(card["a"].cast("string"), left, "0"), F.lpad(card["b"].cast("string"), right, "0"))
+        return _refilled(card_number, F.concat(renewed, _luhn(renewed).cast("string")))
+
+    card = F.get(F.transform(F.slice(_card_numbers(value), 1, 1), lambda x: F.concat(x["before"], card_text(x["number"]), x["after"])), F.lit(0))
 
     name = F.concat(F.lit("user"), F.substring(F.sha2(F.concat_ws("|", secret, F.lit("email"), F.lower(value)), 256), 1, 16))
     whole = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
@@ -85,7 +114,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole("ip"), ip_text)
         .when(whole("date"), date_text)
         .when(whole("phone"), phone_text)
-        .otherwise(card_text)
+        .otherwise(card)
     )
 
 
@@ -93,7 +122,7 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """Replace the personal data in every document by keyed pseudonyms.
 
     Finds e-mail addresses, IPv4 addresses, dates (ISO, 1800 to 2199), North American phone numbers
-    and payment card numbers with a valid check digit. Reads doc_id and text. Returns doc_id, text
+    and payment card numbers with a valid check digit, also beside other short numbers. Reads doc_id and text. Returns doc_id, text
     and n_replaced, with a row for each row of `documents`. An e-mail address keeps its domain, and
     a keyed digest replaces the name. A null text stays null, and texts without such data stay as
     they are. Other columns are left out.
