@@ -1,8 +1,8 @@
 """Cleaning the raw claim feed.
 
 Cleaning is one narrow pass over the claim rows: no shuffle. The two lookup
-tables (category rules and specialty aliases) are tiny and joined by
-broadcast after a size check. The order of steps follows the feed's rules:
+tables (category rules and specialty aliases) are tiny, so Spark broadcasts
+them by their size. The order of steps follows the feed's rules:
 
 1. null tokens become null in every business field;
 2. the month is parsed positionally and rows without a month are rejected;
@@ -124,7 +124,7 @@ def with_specialty(
     """Add ``out_col``, the normalised specialty of ``raw_col``.
 
     Blank or missing text is ``Unknown``; otherwise the alias of its upper-cased
-    form, else its title case. The alias table is broadcast after a size check.
+    form, else its title case.
     """
     lookup = aliases.select(
         F.col("alias").alias("_cl_alias"), F.col("specialty").alias("_cl_alias_to")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 # Months carry a proven bound: years 1-9999 give at most 119,988 distinct
 # months, so a month axis always fits a broadcast.
@@ -28,14 +27,16 @@ def month_grid(members: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept by the executors, on disk where memory is short.
+    """``df`` computed now, once, for the several branches of one plan that read it.
 
-    For small aggregates (month x member sums, panels, features) that several
-    branches of a plan read. Each branch prunes different columns, so Spark
-    could not reuse one exchange and would scan and clean the feed once per
-    branch. Parts that a lost executor held are computed again.
+    For small aggregates (month x member sums, two-month deltas). Each branch
+    prunes different columns, so Spark could not reuse one exchange and would
+    scan and clean the feed once per branch. The rows go to the session's shared
+    checkpoint folder: they outlive a lost executor, take no memory, and belong
+    to this call only, so the next call reads the input as it is then.
     """
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    work_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def work_dir(spark: SparkSession) -> str:

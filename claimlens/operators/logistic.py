@@ -50,21 +50,23 @@ def solve_logistic(
     return float(beta[0]), beta[1:]
 
 
-def fit_group(rows: pd.DataFrame, features: tuple[str, ...]) -> pd.DataFrame:
-    """Fit one payer's model from its scaled training rows.
+def fit_group(rows: pd.DataFrame, keep: list[str], features: tuple[str, ...]) -> pd.DataFrame:
+    """Fit one model and score its latest row, whose ``keep`` columns go along.
 
-    ``rows`` holds payer, label, weight, n_train and the ``features`` columns;
-    a left-out (null) feature is 0 and so gets coefficient 0.
+    ``rows`` holds the ``features``, label and weight of the training rows
+    (``trains``) and of the scored one (``scores``). A left-out (null) feature
+    is 0 and so gets coefficient 0. Only rows with status ``ok`` make a model.
     """
+    scored = rows[rows["scores"]].head(1)
+    out = scored[keep].reset_index(drop=True).assign(intercept=None, coefficients=None, prob=None)
+    if scored["status"].iloc[0] != "ok":
+        return out
     x = rows[list(features)].astype("float64").fillna(0.0).to_numpy()
-    y = rows["label"].to_numpy(dtype="float64")
-    weight = rows["weight"].to_numpy(dtype="float64")
-    intercept, coef = solve_logistic(x, y, weight)
-    return pd.DataFrame(
-        {
-            "payer": [rows["payer"].iloc[0]],
-            "intercept": [intercept],
-            "coefficients": [[float(c) for c in coef]],
-            "n_train": [int(rows["n_train"].iloc[0])],
-        }
-    )
+    trains = rows["trains"].to_numpy(dtype=bool)
+    y = rows["label"].to_numpy(dtype="float64")[trains]
+    weight = rows["weight"].to_numpy(dtype="float64")[trains]
+    intercept, coef = solve_logistic(x[trains], y, weight)
+    linear = intercept + x[rows["scores"].to_numpy(dtype=bool)][0] @ coef
+    out["intercept"], out["prob"] = intercept, 1.0 / (1.0 + np.exp(-linear))
+    out["coefficients"] = [coef.tolist()]
+    return out

@@ -57,21 +57,20 @@ def monthly_sums(
 
 
 def zero_fill(
-    sums: DataFrame, members: DataFrame, months: DataFrame, value_cols: tuple[str, ...]
+    sums: DataFrame, keys: tuple[str, ...], months: DataFrame, value_cols: tuple[str, ...]
 ) -> DataFrame:
-    """Every member in every month, absent values 0.
+    """Every member of ``sums`` in every month of ``months``, absent values 0.
 
-    ``members`` holds the member key columns, ``months`` the month axis. The
-    member x month grid is the required output itself; it is generated by
-    exploding the month axis, whose size the calendar bounds, beside each
-    member. The sums are then attached by an equi-join on month and members.
+    ``sums`` has one row per month and ``keys``. A member's months are gathered
+    in one map, whose size the calendar bounds, and the month axis is exploded
+    beside it. So one shuffle by member fills the grid, and the member windows
+    that follow need no other.
     """
-    keys = [c for c in members.columns]
-    grid = month_grid(members, months)
-    filled = grid.join(sums, on=["month", *keys], how="left")
-    for c in value_cols:
-        filled = filled.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast(sums.schema[c].dataType)))
-    return filled
+    found = F.map_from_entries(F.collect_list(F.struct("month", F.struct(*value_cols))))
+    grid = month_grid(sums.groupBy(*keys).agg(found.alias("_cl_found")), months)
+    value = F.try_element_at("_cl_found", F.col("month"))
+    filled = [F.coalesce(value[c], F.lit(0).cast(sums.schema[c].dataType)).alias(c) for c in value_cols]
+    return grid.select("month", *keys, *filled)
 
 
 def dense_panel(
@@ -86,9 +85,7 @@ def dense_panel(
     """
     if sums is None:
         sums = materialize(monthly_sums(clean, (dim,), value, amount, out))
-    months = observed_months(sums)
-    members = sums.select(dim).distinct()
-    return zero_fill(sums, members, months, (out,)).select("month", dim, out)
+    return zero_fill(sums, (dim,), observed_months(sums), (out,))
 
 
 def with_share(panel: DataFrame, value: str, out: str = "share") -> DataFrame:

@@ -2,9 +2,10 @@
 
 One plan serves every payer at once. The month x payer panel is small (months
 x payers rows), so all windows run on it, partitioned by payer or by month.
-The only Python step is the model fit: a grouped ``applyInPandas`` whose
-groups are one payer's training rows, at most one per observed month, so a
-group stays small however many claims a payer has.
+Scaling, class weights, fit and score follow one shuffle by payer. The only
+Python step is the fit: a grouped ``applyInPandas`` whose groups are one payer's
+rows, at most one per observed month, so a group stays small however many
+claims a payer has.
 
 The model is a weighted, L2-regularised logistic regression with a free
 intercept: minimise sum_i weight_i * logloss_i + 0.5 * |w|^2, with balanced
@@ -14,28 +15,21 @@ its training rows (population deviation; a zero deviation counts as 1).
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from claimlens.functions import month_cycle, next_month, round_half_even, safe_ratio, sum0
 from claimlens.operators import logistic
 from claimlens.operators.common import materialize, months_broadcast
 from claimlens.operators.panel import (
     drop_latest_month,
-    hhi_by_month,
     monthly_sums,
     observed_months,
-    ranked_months,
     with_share,
     zero_fill,
 )
@@ -49,27 +43,32 @@ DROP_THRESHOLD = 0.30
 ROUNDING = 2.2e-16
 
 
-def payer_features(panel: DataFrame, threshold: float = DROP_THRESHOLD) -> DataFrame:
+def payer_features(
+    panel: DataFrame, sums: DataFrame | None = None, threshold: float = DROP_THRESHOLD
+) -> DataFrame:
     """Eight features and the next-month drop label per payer and month.
 
-    ``panel`` is the zero-filled (month, payer, net) panel. All outputs are
-    doubles. The latest month is kept, with label 0.
+    ``panel`` is the zero-filled (month, payer, net) panel. The months' totals
+    and concentration come from ``sums``, the same rows before filling, if
+    given. All outputs are doubles. The latest month is kept, with label 0.
     """
     w = series_window(("payer",))
     net = F.col("net")
-    concentration = months_broadcast(hhi_by_month(panel).withColumnRenamed("hhi", "hhi_t"))
-    df = with_share(panel, "net", "share_t").join(concentration, "month")
+    share = F.col("share")
+    months = with_share(panel if sums is None else sums, "net").groupBy("month").agg(
+        F.sum("net").alias("total"), F.coalesce(F.sum(share * share), F.lit(0.0)).alias("hhi_t")
+    )
     sin_m, cos_m = month_cycle(F.col("month"))
     frame = w.rowsBetween(-2, 0)
     prev = F.lag(net).over(w)
-    return df.select(
+    return panel.join(months_broadcast(months), "month").select(
         "payer",
         "month",
         net.cast("double").alias("net_t"),
         prev.cast("double").alias("net_lag1"),
         mom_change(net, prev).alias("mom_t"),
         (F.sum(net).over(frame).cast("double") / F.count(F.lit(1)).over(frame)).alias("ma3_t"),
-        "share_t",
+        safe_ratio(net, F.col("total")).alias("share_t"),
         "hhi_t",
         sin_m.alias("sin_m"),
         cos_m.alias("cos_m"),
@@ -77,23 +76,34 @@ def payer_features(panel: DataFrame, threshold: float = DROP_THRESHOLD) -> DataF
     )
 
 
-def training_set(
-    features: DataFrame, train_on_unlabelled: bool = True, skip_last: bool = False
+def with_roles(
+    features: DataFrame, by: tuple[str, ...] = ("payer",), train_on_unlabelled: bool = True,
+    skip_last: bool = False,
 ) -> DataFrame:
-    """Rows with all eight features defined, and each payer's row count.
+    """Feature rows with ``trains``, ``scores`` and ``n_train``, for one model per ``by``.
 
-    The latest month has no next month to label it and counts as no drop.
-    ``train_on_unlabelled=False`` leaves it out. ``skip_last`` takes the latest
-    month as incomplete: it goes, and so does the month before, whose label
-    rests on it.
+    A row trains if all eight features are defined; the latest row is scored.
+    It has no next month to label it and counts as no drop:
+    ``train_on_unlabelled=False`` keeps it out of training. ``skip_last`` takes
+    the latest month as incomplete: it goes, and so does the month before,
+    whose label rests on it.
     """
-    complete = features.dropna(subset=list(FEATURES))
+    model = Window.partitionBy(*by)
+    age = F.row_number().over(model.orderBy(F.col("month").desc()))
     dropped = 2 if skip_last else 0 if train_on_unlabelled else 1
-    if dropped:
-        months = ranked_months(observed_months(features)).where(F.col("month_rank") > dropped)
-        complete = complete.join(months_broadcast(months.select("month")), "month", "left_semi")
-    n_train = F.count(F.lit(1)).over(Window.partitionBy("payer"))
-    return complete.withColumn("n_train", n_train.cast("bigint"))
+    complete = reduce(Column.__and__, [F.col(f).isNotNull() for f in FEATURES])
+    return (
+        features.withColumn("_cl_age", age)
+        .withColumn("scores", F.col("_cl_age") == 1)
+        .withColumn("trains", complete & (F.col("_cl_age") > dropped))
+        .withColumn("n_train", F.count_if("trains").over(model))
+        .drop("_cl_age")
+    )
+
+
+def training_set(features: DataFrame, **options) -> DataFrame:
+    """The rows that train each payer's model, and their number; options as in :func:`with_roles`."""
+    return with_roles(features, **options).where("trains").select(*features.columns, "n_train")
 
 
 def scoring_rows(features: DataFrame) -> DataFrame:
@@ -101,9 +111,7 @@ def scoring_rows(features: DataFrame) -> DataFrame:
 
     The panel is zero-filled, so every payer has a row in the latest month.
     """
-    last = features.agg(F.max("month").alias("_cl_latest"))
-    rows = features.join(F.broadcast(last), F.col("month") == F.col("_cl_latest"), "inner")
-    return rows.select(
+    return with_roles(features).where("scores").select(
         "payer", "month", *FEATURES, next_month(F.col("month")).alias("forecast_month")
     )
 
@@ -114,57 +122,53 @@ def forecast_month(months: DataFrame) -> DataFrame:
     return latest.select("latest_month", next_month(F.col("latest_month")).alias("forecast_month"))
 
 
-def class_weights(train: DataFrame) -> DataFrame:
-    """Balanced weight n_train / (2 * rows) per payer and label."""
-    counts = train.groupBy("payer", "label").agg(
-        F.count(F.lit(1)).alias("rows"), F.first("n_train").alias("n_train")
+def model_rows(rows: DataFrame, by: tuple[str, ...] = ("payer",)) -> DataFrame:
+    """Rows of :func:`with_roles` with what a fit needs: ``classes``, ``weight`` and z-scores.
+
+    The weight balances the classes: n_train / (2 * training rows of the label).
+    Z-scores come from the model's training rows. A feature null in the scored
+    row is left out of the model: its z column is null on all of its rows. All
+    of it is one window over the rows of a model, at most one a month.
+    """
+    model = Window.partitionBy(*by)
+    trains = F.col("trains")
+    drops = F.count_if(trains & (F.col("label") == 1)).over(model)
+    same_label = F.when(F.col("label") == 1, drops).otherwise(F.col("n_train") - drops)
+    zs = []
+    for f in FEATURES:
+        known = F.when(trains, F.col(f))
+        mean, sd = F.avg(known).over(model), F.stddev_pop(known).over(model)
+        constant = (F.min(known).over(model) == F.max(known).over(model)) | (
+            sd <= F.col("n_train") * F.lit(ROUNDING) * F.abs(mean)
+        )
+        usable = F.max(F.col("scores") & F.col(f).isNotNull()).over(model)
+        zs.append(F.when(usable, (F.col(f) - mean) / F.when(constant, 1.0).otherwise(sd)).alias(f"z_{f}"))
+    return rows.select(
+        "*",
+        ((drops > 0).cast("int") + (drops < F.col("n_train")).cast("int")).alias("classes"),
+        F.when(trains, F.col("n_train") / (F.lit(2.0) * same_label)).alias("weight"),
+        *zs,
     )
-    return counts.select(
-        "payer",
-        "label",
-        "rows",
-        (F.col("n_train").cast("double") / (F.lit(2.0) * F.col("rows"))).alias("weight"),
+
+
+def class_weights(rows: DataFrame) -> DataFrame:
+    """Balancing weight per payer and label, from :func:`model_rows`."""
+    return rows.where("trains").groupBy("payer", "label").agg(
+        F.count(F.lit(1)).alias("rows"), F.first("weight").alias("weight")
     )
 
 
-def scaled_features(train: DataFrame, score: DataFrame) -> DataFrame:
-    """Z-scores per payer from its training rows, for train and score rows.
+def scaled_features(rows: DataFrame) -> DataFrame:
+    """Z-scores of :func:`model_rows`, one row for each ``role`` of a row: ``train`` or ``score``."""
+    roles = F.array_compact(F.array(F.when(F.col("trains"), F.lit("train")), F.when(F.col("scores"), F.lit("score"))))
+    return rows.where("n_train > 0").select("payer", "month", F.explode(roles).alias("role"), *Z_FEATURES)
 
-    A feature null in the payer's scoring row is left out of its model: its
-    z column is null on all of that payer's rows.
-    """
-    stats = train.groupBy("payer").agg(
-        *[F.avg(f).alias(f"mean_{f}") for f in FEATURES],
-        *[F.stddev_pop(f).alias(f"sd_{f}") for f in FEATURES],
-        *[(F.min(f) == F.max(f)).alias(f"same_{f}") for f in FEATURES],
-        F.count(F.lit(1)).alias("rows"),
-    )
-    usable = score.select(
-        "payer", *[F.col(f).isNotNull().alias(f"use_{f}") for f in FEATURES]
-    )
-    rows = train.select("payer", "month", F.lit("train").alias("role"), *FEATURES).unionByName(
-        score.join(stats.select("payer"), "payer", "left_semi").select(
-            "payer", "month", F.lit("score").alias("role"), *FEATURES
-        )
-    )
-    joined = rows.join(stats, "payer").join(usable, "payer")
-    zs = []
-    for f in FEATURES:
-        mean, sd = F.col(f"mean_{f}"), F.col(f"sd_{f}")
-        constant = F.col(f"same_{f}") | (sd <= F.col("rows") * F.lit(ROUNDING) * F.abs(mean))
-        scale = F.when(constant, F.lit(1.0)).otherwise(sd)
-        zs.append(F.when(F.col(f"use_{f}"), (F.col(f) - mean) / scale).alias(f"z_{f}"))
-    return joined.select("payer", "month", "role", *zs)
-
-
-FIT_SCHEMA = StructType(
-    [
-        StructField("payer", StringType()),
-        StructField("intercept", DoubleType()),
-        StructField("coefficients", ArrayType(DoubleType())),
-        StructField("n_train", LongType()),
-    ]
-)
+
+FIT_FIELDS = [
+    StructField("intercept", DoubleType()),
+    StructField("coefficients", ArrayType(DoubleType())),
+    StructField("prob", DoubleType()),
+]
 
 
 # Ship the per-group fit to Python workers with the task, so executors need
@@ -172,88 +176,60 @@ FIT_SCHEMA = StructType(
 cloudpickle.register_pickle_by_value(logistic)
 
 
-def fit_inputs(train: DataFrame, scaled: DataFrame, weights: DataFrame,
-               min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
-    """Scaled training rows with label and weight, for payers that can fit.
-
-    A payer fits with at least ``min_rows`` training rows and both labels.
+def fit_and_score(
+    rows: DataFrame, by: tuple[str, ...] = ("payer",), keep: tuple[str, ...] = (),
+    min_rows: int = MIN_TRAIN_ROWS,
+) -> DataFrame:
+    """One row per model: its status, coefficients and the probability of a drop.
+
+    ``rows`` come from :func:`model_rows`; they are dealt by model already, so
+    this adds no shuffle. ``month`` and ``keep`` are those of the scored row.
+    ``status`` is ``too_few_rows`` below ``min_rows`` training rows,
+    ``single_class`` if their labels are all equal, else ``ok``; only then is
+    there a model. Coefficients follow the feature order; a left-out feature
+    gets 0.
     """
-    eligible = (
-        train.groupBy("payer")
-        .agg(F.first("n_train").alias("n_train"), F.countDistinct("label").alias("_cl_classes"))
-        .filter((F.col("n_train") >= min_rows) & (F.col("_cl_classes") == 2))
-        .select("payer", "n_train")
-    )
-    z = scaled.filter(F.col("role") == "train").drop("role")
-    labelled = train.select("payer", "month", "label").join(z, ["payer", "month"])
-    return (
-        labelled.join(eligible, "payer")
-        .join(weights.select("payer", "label", "weight"), ["payer", "label"])
+    status = (
+        F.when(F.col("n_train") < min_rows, F.lit("too_few_rows"))
+        .when(F.col("classes") < 2, F.lit("single_class"))
+        .otherwise(F.lit("ok"))
     )
+    kept = [*by, "month", "n_train", "status", *[c for c in keep if c not in by]]
+    inputs = rows.withColumn("status", status).select(*kept, "trains", "scores", "label", "weight", *Z_FEATURES)
 
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        return logistic.fit_group(group, kept, Z_FEATURES)
 
-def fit_drop_models(inputs: DataFrame) -> DataFrame:
-    """One fitted model per payer: intercept, eight coefficients, n_train.
+    schema = StructType([*inputs.select(*kept).schema.fields, *FIT_FIELDS])
+    return inputs.groupBy(*by).applyInPandas(fit, schema)
 
-    Coefficients follow the feature order; a left-out feature gets 0.
-    """
-    cols = ["payer", "label", "weight", "n_train", *Z_FEATURES]
-
-    def fit(rows: pd.DataFrame) -> pd.DataFrame:
-        return logistic.fit_group(rows, Z_FEATURES)
 
-    return inputs.select(*cols).groupBy("payer").applyInPandas(fit, FIT_SCHEMA)
+def fit_drop_models(scored: DataFrame) -> DataFrame:
+    """The fitted models: intercept, eight coefficients and n_train per payer."""
+    return scored.where("status = 'ok'").select("payer", "intercept", "coefficients", "n_train")
 
 
-def drop_probability(models: DataFrame, scaled: DataFrame, score: DataFrame) -> DataFrame:
-    """Probability of a drop for each fitted payer's scoring row."""
-    zrow = scaled.filter(F.col("role") == "score").drop("role", "month")
-    joined = models.join(zrow, "payer").join(score.select("payer", "forecast_month"), "payer")
-    linear = F.col("intercept")
-    for i, z in enumerate(Z_FEATURES):
-        linear = linear + F.col("coefficients")[i] * F.coalesce(F.col(z), F.lit(0.0))
-    prob = F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
-    return joined.select("payer", "forecast_month", prob.alias("prob"))
+def drop_probability(scored: DataFrame) -> DataFrame:
+    """Probability of a drop in the month after the scored row, per fitted payer."""
+    return scored.where("status = 'ok'").select("payer", next_month(F.col("month")).alias("forecast_month"), "prob")
 
 
-def risk_report(
-    requested: DataFrame, score: DataFrame, train: DataFrame, probs: DataFrame,
-    min_rows: int = MIN_TRAIN_ROWS,
-) -> DataFrame:
-    """Status and probability for each requested payer.
+def risk_report(scored: DataFrame, requested: DataFrame | None = None) -> DataFrame:
+    """Status and probability for each requested payer, or for all of them.
 
-    ``unknown_payer`` if the payer is not in the panel, ``too_few_rows`` below
-    ``min_rows`` training rows, ``single_class`` if its labels are all equal,
-    else ``ok``. Every requested payer gets a row. ``score`` holds one row per
-    payer of the panel with its forecast month.
+    ``scored`` is :func:`fit_and_score`, with a row for each payer of the
+    panel. Every requested payer gets a row; one that the panel lacks is an
+    ``unknown_payer``.
     """
-    stats = train.groupBy("payer").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("label").alias("classes")
-    )
-    known = score.select("payer", "forecast_month").withColumn("_cl_known", F.lit(True))
-    df = (
-        requested.select("payer")
-        .join(known, "payer", "left")
-        .join(stats, "payer", "left")
-        .join(probs.select("payer", "prob"), "payer", "left")
-    )
-    known_col = F.coalesce(F.col("_cl_known"), F.lit(False))
-    n_train = F.when(known_col, F.coalesce(F.col("n_rows"), F.lit(0))).cast("bigint")
-    status = (
-        F.when(~known_col, F.lit("unknown_payer"))
-        .when(n_train < min_rows, F.lit("too_few_rows"))
-        .when(F.col("classes") < 2, F.lit("single_class"))
-        .otherwise(F.lit("ok"))
-    )
-    df = df.withColumn("n_train", n_train).withColumn("status", status)
-    prob = F.when(F.col("status") == "ok", F.col("prob"))
-    return df.select(
+    if requested is not None:
+        scored = requested.select("payer").join(scored, "payer", "left")
+    return scored.select(
         "payer",
-        F.when(known_col, F.col("forecast_month")).alias("month"),
-        prob.alias("prob"),
-        round_half_even(prob * F.lit(100.0), 1).alias("prob_pct"),
+        next_month(F.col("month")).alias("month"),
+        "prob",
+        round_half_even(F.col("prob") * F.lit(100.0), 1).alias("prob_pct"),
         "n_train",
-        "status",
+        F.coalesce("status", F.lit("unknown_payer")).alias("status"),
     )
 
 
@@ -267,7 +243,7 @@ def drop_causes(clean: DataFrame, top: int = 15, threshold: float = DROP_THRESHO
     pair = ["service_category", "claim_specialty"]
     sums = materialize(monthly_sums(clean, ("payer", *pair)))
     by_payer = sums.groupBy("payer", "month").agg(F.sum("value").cast("decimal(28,2)").alias("net"))
-    panel = zero_fill(by_payer, by_payer.select("payer").distinct(), observed_months(sums), ("net",))
+    panel = zero_fill(by_payer, ("payer",), observed_months(sums), ("net",))
     w = series_window(("payer",))
     series = panel.select(
         "payer", "month", "net", F.lag("month").over(w).alias("month_prev"), F.lag("net").over(w).alias("before")
@@ -307,32 +283,20 @@ def backtest(features: DataFrame) -> DataFrame:
     cutoff to train on. ``dropped`` is null for the latest month, which is
     incomplete. ``hit_rate`` is the payer's share of right predictions.
     """
-    months = materialize(ranked_months(observed_months(features)))
-    pairs = months.select(
-        F.col("month").alias("cutoff"),
-        F.lag("month").over(Window.orderBy("month_rank")).alias("next"),
-        (F.col("month_rank") == 2).alias("last"),
-    ).where("next IS NOT NULL")
-    cutoffs = months.where("month_rank > 1").agg(F.sort_array(F.collect_list("month"))).scalar()
-
-    def key(cutoff: str) -> Column:
-        return F.concat(F.date_format(cutoff, "yyyy-MM-dd"), "payer")
-
-    known = features.withColumn("cutoffs", cutoffs).withColumn(
-        "cutoff", F.explode(F.filter("cutoffs", lambda c: c > F.col("month")))
-    )
-    train = materialize(training_set(known.select(key("cutoff").alias("payer"), "month", *FEATURES, "label")))
-    scored = features.join(months_broadcast(pairs), F.col("month") == F.col("cutoff"))
-    score = scored.select(key("cutoff").alias("payer"), "month", *FEATURES, F.col("next").alias("forecast_month"))
-    scaled = scaled_features(train, score)
-    models = fit_drop_models(fit_inputs(train, scaled, class_weights(train)))
-    report = risk_report(score, score, train, drop_probability(models, scaled, score))
-    outcomes = scored.select(
-        key("cutoff").alias("model"), F.col("payer").alias("of_payer"), "cutoff",
-        F.when(~F.col("last"), F.col("label") == 1).alias("dropped"),
+    payer = Window.partitionBy("payer")
+    ahead = payer.orderBy("month").rowsBetween(0, Window.unboundedFollowing)
+    later = F.collect_list("month").over(ahead)
+    rows = features.withColumn("later", later).select(
+        *features.columns,
+        F.get("later", F.lit(1)).alias("next"),
+        F.when(F.size("later") > 2, F.col("label") == 1).alias("dropped"),
+        F.explode(F.slice("later", F.lit(1), F.size("later") - 1)).alias("cutoff"),
     )
+    by = ("payer", "cutoff")
+    roles = with_roles(rows, by, train_on_unlabelled=False)
+    scored = fit_and_score(model_rows(roles, by), by, ("next", "dropped"))
     hit = (F.col("prob") > 0.5) == F.col("dropped")
-    return report.join(outcomes, F.col("payer") == F.col("model")).select(
-        F.col("of_payer").alias("payer"), "cutoff", "month", "n_train", "status", "prob", "dropped", hit.alias("hit"),
-        F.avg(hit.cast("double")).over(Window.partitionBy("of_payer")).alias("hit_rate"),
+    return scored.select(
+        "payer", "cutoff", F.col("next").alias("month"), "n_train", "status", "prob", "dropped", hit.alias("hit"),
+        F.avg(hit.cast("double")).over(payer).alias("hit_rate"),
     )

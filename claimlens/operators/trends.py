@@ -33,10 +33,9 @@ def monthly_net_trend(clean: DataFrame, skip_last: bool = True) -> DataFrame:
     The latest month is incomplete and left out when ``skip_last``; the
     average of the earlier months does not depend on it.
     """
-    totals = materialize(monthly_totals(clean).select("month", "pos", "neg", "net"))
-    trend = with_series(totals, "net", (), ma_col="net_ma3", mom_col=None)
+    trend = with_series(monthly_totals(clean), "net", (), ma_col="net_ma3", mom_col=None)
     if skip_last:
-        trend = drop_latest_month(trend)
+        trend = ranked_months(trend).where(F.col("month_rank") > 1)
     return trend.select("month", "pos", "neg", "net", "net_ma3")
 
 
@@ -62,8 +61,7 @@ def specialty_monthly(
     sums = last_n_months(materialize(monthly_sums(clean, (dim,), value)), last_n)
     totals = sums.groupBy(dim).agg(F.sum("value").alias("total"))
     pooled = pool_rest(sums, top_members(totals, dim, top_n), dim, top_n)
-    members = pooled.select(dim, "is_other", "rank").distinct()
-    filled = zero_fill(pooled, members, observed_months(sums), ("value",))
+    filled = zero_fill(pooled, (dim, "is_other", "rank"), observed_months(sums), ("value",))
     return filled.select("month", dim, "is_other", "rank", "value")
 
 
@@ -122,8 +120,8 @@ def payer_shares_top(sums: DataFrame, top_n: int = 8, skip_last: bool = True) ->
     """
     totals = sums.groupBy("payer").agg(F.sum("net").alias("total"))
     pooled = pool_rest(sums, top_members(totals, "payer", top_n), "payer", top_n, "net")
-    members = pooled.select("payer", "is_other", "rank").distinct()
-    shares = with_share(zero_fill(pooled, members, observed_months(sums), ("net",)), "net")
+    filled = zero_fill(pooled, ("payer", "is_other", "rank"), observed_months(sums), ("net",))
+    shares = with_share(filled, "net")
     if skip_last:
         shares = drop_latest_month(shares)
     share = F.when(F.col("is_other"), F.coalesce("share", F.lit(0.0))).otherwise(F.col("share"))
@@ -169,7 +167,7 @@ def payer_stability(trends: DataFrame, threshold: float = 0.10, last_n: int = 12
 def gross_net_shares(clean: DataFrame, dim: str = "payer") -> DataFrame:
     """Each member's monthly share of gross beside its share of net, and their gap."""
     sums = materialize(monthly_totals(clean, (dim,)).select("month", dim, "pos", "net"))
-    panel = zero_fill(sums, sums.select(dim).distinct(), observed_months(sums), ("pos", "net"))
+    panel = zero_fill(sums, (dim,), observed_months(sums), ("pos", "net"))
     shares = with_share(with_share(panel, "pos", "share_pos"), "net", "share_net")
     gap = (F.col("share_net") - F.col("share_pos")).alias("gap")
     return shares.select("month", dim, "pos", "net", "share_pos", "share_net", gap)
@@ -185,7 +183,7 @@ def monthly_scorecard(clean: DataFrame, dims: tuple[str, ...]) -> DataFrame:
     members += [F.struct(F.lit(d).alias("dimension"), F.col(d).alias("member")) for d in dims]
     counted = clean.select("month", "paid_amount", F.inline(F.array(*members)))
     sums = drop_latest_month(materialize(monthly_sums(counted, ("dimension", "member"), out="net")))
-    panel = zero_fill(sums, sums.select("dimension", "member").distinct(), observed_months(sums), ("net",))
+    panel = zero_fill(sums, ("dimension", "member"), observed_months(sums), ("net",))
     totals = months_broadcast(sums.where("dimension = 'total'").select("month", F.col("net").alias("total")))
     number = F.year("month") * 12 + F.month("month")
     series = Window.partitionBy("dimension", "member")

@@ -5,54 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.operators import risk, trends
-from claimlens.operators.common import materialize
 from claimlens.operators.panel import observed_months
 from claimlens.plans.common import load_clean
 from claimlens.sources.tables import read_payer_watch
 
 
-class DropRiskRun:
-    """All stages of one drop-risk run over a clean claims frame.
+def features_of(clean: DataFrame) -> DataFrame:
+    """Drop-risk features of every payer; the claims are read once, here."""
+    sums = trends.payer_sums(clean)
+    return risk.payer_features(trends.payer_panel(clean, sums), sums)
 
-    Stages are lazy DataFrames built once and shared, so a report that needs
-    several of them plans the panel a single time.
-    """
 
-    def __init__(self, clean: DataFrame) -> None:
-        self.panel = materialize(trends.payer_panel(clean))
-        self.features = materialize(risk.payer_features(self.panel))
-        self.train = risk.training_set(self.features)
-        self.score = risk.scoring_rows(self.features)
-        self.weights = risk.class_weights(self.train)
-        self.scaled = risk.scaled_features(self.train, self.score)
+def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.model_rows(risk.with_roles(payer_features(spark, data_dir)))
 
-    def models(self) -> DataFrame:
-        return risk.fit_drop_models(risk.fit_inputs(self.train, self.scaled, self.weights))
 
-    def probabilities(self) -> DataFrame:
-        return risk.drop_probability(self.models(), self.scaled, self.score)
-
-    def report(self, requested: DataFrame) -> DataFrame:
-        return risk.risk_report(requested, self.score, self.train, self.probabilities())
-
-
-def _run(spark: SparkSession, data_dir: str) -> DropRiskRun:
-    return DropRiskRun(load_clean(spark, data_dir))
+def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return risk.fit_and_score(_model_rows(spark, data_dir))
 
 
 def payer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight features and the drop label per payer and month."""
-    return _run(spark, data_dir).features
+    return features_of(load_clean(spark, data_dir))
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows each payer's model trains on."""
-    return _run(spark, data_dir).train
+    return risk.training_set(payer_features(spark, data_dir))
 
 
 def scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payer's latest feature row and its forecast month."""
-    return _run(spark, data_dir).score
+    return risk.scoring_rows(payer_features(spark, data_dir))
 
 
 def forecast_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,33 +46,32 @@ def forecast_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balancing weight per payer and label."""
-    return _run(spark, data_dir).weights
+    return risk.class_weights(_model_rows(spark, data_dir))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-payer z-scores of training and scoring rows."""
-    return _run(spark, data_dir).scaled
+    return risk.scaled_features(_model_rows(spark, data_dir))
 
 
 def fit_drop_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """One logistic drop model per payer that can be fitted."""
-    return _run(spark, data_dir).models()
+    return risk.fit_drop_models(_scored(spark, data_dir))
 
 
 def drop_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop probability for every fitted payer."""
-    return _run(spark, data_dir).probabilities()
+    return risk.drop_probability(_scored(spark, data_dir))
 
 
 def drop_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability or failure reason for each payer on the watch list."""
-    return _run(spark, data_dir).report(read_payer_watch(spark, data_dir))
+    return risk.risk_report(_scored(spark, data_dir), read_payer_watch(spark, data_dir))
 
 
 def drop_risk_all_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability or failure reason for every payer in the feed."""
-    run = _run(spark, data_dir)
-    return run.report(run.score.select("payer"))
+    return risk.risk_report(_scored(spark, data_dir))
 
 
 def payer_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +81,4 @@ def payer_drop_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each payer's drop model was right about past months."""
-    return risk.backtest(_run(spark, data_dir).features)
+    return risk.backtest(payer_features(spark, data_dir))

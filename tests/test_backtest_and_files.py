@@ -22,11 +22,10 @@ def test_backtest_equals_a_model_that_never_saw_later_months(spark):
     assert len(tested) == features.select("payer").distinct().count() * (len(months) - 1)
 
     cutoff = months[-6]
-    train = risk_ops.training_set(features.where(features.month < cutoff))
-    score = risk_ops.scoring_rows(features.where(features.month <= cutoff))
-    scaled = risk_ops.scaled_features(train, score)
-    models = risk_ops.fit_drop_models(risk_ops.fit_inputs(train, scaled, risk_ops.class_weights(train)))
-    expected = {row.payer: row.prob for row in risk_ops.drop_probability(models, scaled, score).collect()}
+    known = risk_ops.with_roles(features.where(features.month <= cutoff), train_on_unlabelled=False)
+    assert known.where("trains").agg({"month": "max"}).first()[0] == months[-7]
+    models = risk_ops.fit_and_score(risk_ops.model_rows(known))
+    expected = {row.payer: row.prob for row in risk_ops.drop_probability(models).collect()}
     found = tested[(tested["cutoff"] == cutoff) & (tested["status"] == "ok")].set_index("payer")
     assert expected and set(found.index) == set(expected)
     for payer, prob in expected.items():

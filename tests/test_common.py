@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
+import support
 from claimlens.operators.common import materialize, month_grid
+from claimlens.plans import risk, trends
 
 
 def _plan(df) -> str:
@@ -42,5 +46,18 @@ def test_materialize_keeps_rows_and_schema(spark):
     stored = materialize(df)
     assert stored.schema == df.schema
     assert sorted(stored.collect()) == sorted(df.collect())
-    assert "InMemoryTableScan" in _plan(stored)
-    stored.unpersist()
+    assert "Aggregate" not in _plan(stored)
+
+
+@pytest.mark.parametrize("job", [trends.monthly_net_trend, trends.monthly_by_payer, trends.payer_shares_top, risk.scoring_rows])
+def test_reports_follow_their_input_and_leave_nothing_cached(spark, job, tmp_path):
+    source = os.path.join(support.data_root(), "sf0.001")
+    for table in ("claim_payments", "category_rules", "specialty_aliases"):
+        spark.read.parquet(f"{source}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    before = sorted(map(str, job(spark, str(tmp_path)).collect()))
+    half = spark.read.parquet(f"{source}/claim_payments.parquet").where("claim_id % 2 = 0")
+    half.write.mode("overwrite").parquet(f"{tmp_path}/claim_payments.parquet")
+    after = sorted(map(str, job(spark, str(tmp_path)).collect()))
+    assert before != after
+    assert after == sorted(map(str, job(spark.newSession(), str(tmp_path)).collect()))
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()

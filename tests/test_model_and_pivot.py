@@ -90,22 +90,23 @@ def test_solver_handles_separable_and_constant_columns():
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_fitted_models_are_optimal_and_probabilities_follow(spark, folder):
     data_dir = _folder(folder)
-    run = risk.DropRiskRun(load_clean(spark, data_dir))
-    inputs = risk_ops.fit_inputs(run.train, run.scaled, run.weights).toPandas()
-    models = run.models().toPandas().set_index("payer")
+    rows = risk_ops.model_rows(risk_ops.with_roles(risk.features_of(load_clean(spark, data_dir))))
+    inputs = rows.where(f"trains AND classes = 2 AND n_train >= {risk_ops.MIN_TRAIN_ROWS}").toPandas()
+    fitted = risk_ops.fit_and_score(rows)
+    models = risk_ops.fit_drop_models(fitted).toPandas().set_index("payer")
     assert sorted(models.index) == sorted(set(inputs["payer"]))
-    for payer, rows in inputs.groupby("payer"):
-        x = rows[list(risk_ops.Z_FEATURES)].astype(float).fillna(0.0).to_numpy()
-        y = rows["label"].to_numpy(dtype=float)
-        w = rows["weight"].to_numpy(dtype=float)
+    for payer, rows_of in inputs.groupby("payer"):
+        x = rows_of[list(risk_ops.Z_FEATURES)].astype(float).fillna(0.0).to_numpy()
+        y = rows_of["label"].to_numpy(dtype=float)
+        w = rows_of["weight"].to_numpy(dtype=float)
         model = models.loc[payer]
         coef = np.asarray(model["coefficients"], dtype=float)
         grad = _objective_gradient(x, y, w, model["intercept"], coef)
         assert np.max(np.abs(grad)) < 1e-6, payer
-        assert int(model["n_train"]) == len(rows)
+        assert int(model["n_train"]) == len(rows_of)
 
-    scaled = run.scaled.filter("role = 'score'").toPandas().set_index("payer")
-    probs = run.probabilities().toPandas().set_index("payer")
+    scaled = risk_ops.scaled_features(rows).filter("role = 'score'").toPandas().set_index("payer")
+    probs = risk_ops.drop_probability(fitted).toPandas().set_index("payer")
     assert sorted(probs.index) == sorted(models.index)
     for payer, row in probs.iterrows():
         model = models.loc[payer]
@@ -140,7 +141,7 @@ def test_tiny_shares_still_count_as_a_feature(spark):
     values = {f: 1.0 for f in risk_ops.FEATURES}
     rows = [("Small", m, *[(values | {"share_t": 1e-10 * (1 + k % 3)})[f] for f in risk_ops.FEATURES]) for k, m in enumerate(months)]
     columns = ", ".join(f"{f} double" for f in risk_ops.FEATURES)
-    train = spark.createDataFrame(rows, f"payer string, month date, {columns}")
-    scaled = risk_ops.scaled_features(train, train.where("month = date'2023-12-01'")).where("role = 'train'").toPandas()
+    features = spark.createDataFrame([(*row, 0.0) for row in rows], f"payer string, month date, {columns}, label double")
+    scaled = risk_ops.scaled_features(risk_ops.model_rows(risk_ops.with_roles(features))).where("role = 'train'").toPandas()
     assert scaled["z_share_t"].std(ddof=0) == pytest.approx(1.0)
     assert (scaled["z_net_t"] == 0).all()
