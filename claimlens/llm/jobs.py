@@ -16,6 +16,8 @@ from claimlens.llm.nearest import nearest_neighbours
 from claimlens.llm.packing import pack_pieces, tokenised_pieces
 from claimlens.llm.pseudonyms import pseudonymise
 from claimlens.llm.repeated_phrases import remove_repeated_phrases
+from claimlens.llm.source_terms import source_divergence
+from claimlens.llm.token_alignment import alignment_summary
 from claimlens.llm.toxicity import score_toxicity, train_toxicity
 
 #: Score from which a document counts as toxic.
@@ -28,8 +30,8 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> Column:
@@ -95,3 +97,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near duplicates."""
     return near_duplicates(read(spark, data_dir, "documents"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of a language's sources differ, and the words each source prefers."""
+    return source_divergence(read(spark, data_dir, "documents"))
+
+
+def token_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document."""
+    return alignment_summary(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
