@@ -1,9 +1,9 @@
 """How the words of each source differ from those of other sources and of its whole language.
 
 Term strings are long and mostly rare, so they come late. The first pass over the texts shuffles a
-64-bit digest for each term, with its counts, and finds the terms that enough documents hold. The
-second pass fetches the strings of those alone. A digest whose smallest and largest strings differ
-stands for several terms: these are counted again by their strings. Only the terms that are reported
+64-bit digest for each term of a language, its key, with the counts, and finds the terms that enough
+documents hold. The second pass fetches the strings of those alone. A key whose smallest and largest
+strings differ stands for several terms: these are counted again by their strings. Only the terms that are reported
 get their text back.
 """
 
@@ -28,10 +28,11 @@ TOP_TERMS = 10
 UNIT = 1_000_000_000
 DIGEST_BITS = 64
 #: Counts that a task gathers before it sends them on.
-HELD_COUNTS = 2_000_000
+HELD_COUNTS = 1_000_000
 #: Chances of a table of terms and sources that are compared at once.
 CELLS = 1 << 21
-_SLICE_BYTES = 1 << 24
+_SLICE_BYTES = 1 << 22
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -67,94 +68,127 @@ def terms_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
         at = stop
 
 
-def _digests(terms: list[str], bits: int) -> np.ndarray:
-    return (np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms)) >> np.uint64(64 - bits)).view(np.int64)
+def _keys(terms: list[str], langs: np.ndarray, of: np.ndarray, bits: int) -> np.ndarray:
+    """A digest for each pair of a language's number and a term: terms[of[i]] in langs[i]."""
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms))
+    return ((digests[of] + langs.astype(np.uint64) * _STEP) >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _summed(keys: np.ndarray, groups: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """One entry for each key and group, in order, with its summed values."""
+    order = np.lexsort((groups, keys))
+    keys, groups = keys[order], groups[order]
+    first = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (groups[1:] != groups[:-1])])[: len(keys)])
+    return [keys[first], groups[first], *(np.add.reduceat(x[order], first) if len(first) else x for x in values)]
+
+
+def _slice_counts(batch: pa.RecordBatch, bits: int) -> Iterator[tuple[pa.Array, np.ndarray, list[np.ndarray]]]:
+    """For slices of rows: the terms, which of them each entry is, and its key, group, occurrences and documents."""
+    langs, groups = (batch.column(c).to_numpy().astype(np.int64) for c in ("lang_no", "group"))
+    for at, rows, terms in terms_of(batch.column("text")):
+        coded = terms.dictionary_encode()
+        size = max(1, len(coded.dictionary))
+        own, n = np.unique(rows * size + coded.indices.to_numpy(), return_counts=True)
+        rows, codes = np.divmod(own, size)
+        by_group, entry = np.unique(groups[at + rows] * size + codes, return_inverse=True)
+        lang = np.zeros(len(by_group), np.int64)
+        lang[entry] = langs[at + rows]
+        group, code = np.divmod(by_group, size)
+        keys = _keys(coded.dictionary.to_pylist(), lang, code, bits)
+        yield coded.dictionary, code, [keys, group, np.bincount(entry, n, len(group)).astype(np.int64), np.bincount(entry, minlength=len(group))]
+
+
+def _packed_counts(buckets: int, bits: int):
+    """Counts by key and group, gathered over batches and packed into one row for each bucket of keys."""
+
+    def pack(parts: list[list[np.ndarray]]) -> pa.RecordBatch:
+        keys, groups, n, docs = _summed(*map(np.concatenate, zip(*parts, strict=True)))
+        bucket = keys % buckets
+        order = np.argsort(bucket, kind="stable")
+        used, first = np.unique(bucket[order], return_index=True)
+        ends = pa.array(np.append(first, len(order)), pa.int32())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x[order], kind)) for x, kind in ((keys, pa.int64()), (groups, pa.int32()), (n, pa.int64()), (docs, pa.int64()))]
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *lists], ["bucket", "keys", "groups", "n", "docs"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, held = [], 0
+        for batch in batches:
+            for _, _, part in _slice_counts(batch, bits):
+                parts.append(part)
+                held += len(part[0])
+                if held > HELD_COUNTS:
+                    yield pack(parts)
+                    parts, held = [], 0
+        if held:
+            yield pack(parts)
 
-class _Counts:
-    """Counts by language, source and digest, and by term if these are wanted, gathered over batches."""
-
-    def __init__(self, with_terms: bool) -> None:
-        self.keys = ["lang", "source", "digest", *(["term"] if with_terms else [])]
-        self.parts: list[pa.Table] = []
-        self.rows = 0
+    return count
 
-    def add(self, table: pa.Table) -> Iterator[pa.RecordBatch]:
-        self.parts.append(table)
-        self.rows += len(table)
-        if self.rows > HELD_COUNTS:
-            self.parts = [self.merged()]
-            self.rows = len(self.parts[0])
-            if self.rows > HELD_COUNTS // 2:
-                yield from self.flush()
 
-    def merged(self) -> pa.Table:
-        sums = pa.concat_tables(self.parts).group_by(self.keys).aggregate([("n", "sum"), ("docs", "sum")])
-        return sums.select([*self.keys, "n_sum", "docs_sum"]).rename_columns([*self.keys, "n", "docs"])
+_KEPT = pa.schema([("key", pa.int64()), ("group", pa.int32()), ("n", pa.int64()), ("n_lang", pa.int64()), ("first", pa.bool_())])
 
-    def flush(self) -> Iterator[pa.RecordBatch]:
-        if self.parts:
-            yield from self.merged().combine_chunks().to_batches(max_chunksize=100_000)
-        self.parts, self.rows = [], 0
 
+def _kept(least: int):
+    """Of one bucket, the counts of the terms that at least `least` documents hold."""
 
-def term_counts(documents: DataFrame, with_terms: bool = False, bits: int = DIGEST_BITS) -> DataFrame:
-    """Occurrences (n) and documents (docs) of each term's digest by lang and source, as partial sums.
+    def keep(packed: pa.Table) -> pa.Table:
+        keys, groups, n, docs = _summed(*(packed[c].combine_chunks().flatten().to_numpy() for c in ("keys", "groups", "n", "docs")))
+        first = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
+        starts, of = np.flatnonzero(first), np.cumsum(first) - 1
+        common = np.add.reduceat(docs, starts)[of] >= least
+        columns = (keys, groups, n, np.add.reduceat(n, starts)[of], first)
+        return pa.Table.from_arrays([pa.array(x[common], f.type) for x, f in zip(columns, _KEPT, strict=True)], schema=_KEPT)
 
-    Reads lang, source and text, none of them null. With `with_terms` the counts are by term too.
-    """
+    return keep
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = _Counts(with_terms)
-        for batch in batches:
-            langs, sources = batch.column("lang"), batch.column("source")
-            for at, rows, terms in terms_of(batch.column("text")):
-                coded = terms.dictionary_encode()
-                names = coded.dictionary.to_pylist()
-                digests = _digests(names, bits)
-                own, n = np.unique(rows * max(1, len(names)) + coded.indices.to_numpy(), return_counts=True)
-                rows, codes = np.divmod(own, max(1, len(names)))
-                table = {"lang": langs.take(pa.array(at + rows)), "source": sources.take(pa.array(at + rows)), "digest": pa.array(digests[codes])}
-                if with_terms:
-                    table["term"] = coded.dictionary.cast(pa.string()).take(pa.array(codes))
-                yield from held.add(pa.table(table | {"n": pa.array(n), "docs": pa.array(np.ones(len(n), np.int64))}))
-        yield from held.flush()
-
-    term = "term string, " if with_terms else ""
-    return documents.select("lang", "source", "text").mapInArrow(count, f"lang string, source string, digest long, {term}n long, docs long")
-
-
-def _kept(counts: DataFrame, term: str, least: int) -> DataFrame:
-    """Counts by source of the terms that at least `least` documents of their language hold.
-
-    The partial sums are dealt by term once; both sums are taken where they lie.
-    """
-    sums = counts.repartition("lang", term).groupBy("lang", "source", term).agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
-    return sums.withColumn("held", F.sum("docs").over(Window.partitionBy("lang", term))).where(F.col("held") >= least).drop("held", "docs")
 
+def _strings(bits: int, counted: bool):
+    """The terms behind each key, and if `counted` their counts by group."""
 
-def common_terms(documents: DataFrame, least: int = LEAST_DOCUMENTS, bits: int = DIGEST_BITS) -> tuple[DataFrame, DataFrame]:
-    """Counts (lang, source, digest, own, n) of the common terms, and their strings (lang, digest, own, term).
-
-    `own` is the term's string where its digest stands for several terms, else null.
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for terms, code, (keys, groups, n, docs) in _slice_counts(batch, bits):
+                if not counted:
+                    order = np.lexsort((code, keys))
+                    fresh = (np.diff(keys[order], prepend=0) != 0) | (np.diff(code[order], prepend=-1) != 0)
+                    once = order[fresh]
+                    keys, code, groups = keys[once], code[once], groups[once]
+                columns = {"key": pa.array(keys), "group": pa.array(groups, pa.int32()), "term": terms.cast(pa.string()).take(pa.array(code))}
+                if counted:
+                    columns |= {"n": pa.array(n), "docs": pa.array(docs)}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return fetch
+
+
+def common_terms(documents: DataFrame, langs: DataFrame, least: int = LEAST_DOCUMENTS, bits: int = DIGEST_BITS) -> tuple[DataFrame, DataFrame]:
+    """Counts of the common terms and their strings.
+
+    `documents` has lang_no, group and text; `langs` has the lang_no of each group. The counts are key,
+    own, group, n, n_lang (over the language) and first (true once for each term); the strings are key,
+    own and term. `own` is the term's string where its key stands for several terms, else null.
     """
-    counts = checkpointed(_kept(term_counts(documents, bits=bits), "digest", least))
-    strings = term_counts(documents, with_terms=True, bits=bits).select("lang", "digest", "term")
-    names = checkpointed(
-        strings.join(counts.select("lang", "digest").distinct(), ["lang", "digest"], "left_semi")
-        .groupBy("lang", "digest")
-        .agg(F.min("term").alias("term"), F.max("term").alias("last"))
-    )
+    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = documents.mapInArrow(_packed_counts(buckets, bits), "bucket int, keys array<long>, groups array<int>, n array<long>, docs array<long>")
+    counts = checkpointed(packed.groupBy("bucket").applyInArrow(_kept(least), "key long, group int, n long, n_lang long, first boolean"))
+    found = documents.mapInArrow(_strings(bits, False), "key long, group int, term string").join(counts.select("key").distinct(), "key", "left_semi")
+    named = F.struct("lang_no", "term")
+    names = checkpointed(found.join(langs, "group").groupBy("key").agg(F.min(named).alias("least"), F.max(named).alias("last")))
     whole = F.lit(None).cast("string").alias("own")
-    shared = names.where("term < last").select("lang", "digest")
+    columns = ("group", "n", "n_lang", "first")
+    shared = names.where("least < last").select("key")
     if shared.isEmpty():
-        return counts.select("lang", "source", "digest", whole, "n"), names.select("lang", "digest", whole, "term")
-    again = term_counts(documents, with_terms=True, bits=bits).join(shared, ["lang", "digest"], "left_semi")
-    split = checkpointed(_kept(again.select("lang", "source", F.struct("digest", "term").alias("key"), "n", "docs"), "key", least))
-    split = split.select("lang", "source", "key.digest", F.col("key.term").alias("own"), "n")
-    single = counts.join(shared, ["lang", "digest"], "left_anti").select("lang", "source", "digest", whole, "n")
-    named = names.where("term = last").select("lang", "digest", whole, "term")
-    return single.union(split), named.union(split.select("lang", "digest", "own", F.col("own").alias("term")).distinct())
+        return counts.select("key", whole, *columns), names.select("key", whole, "least.term")
+    again = documents.mapInArrow(_strings(bits, True), "key long, group int, term string, n long, docs long").join(shared, "key", "left_semi").join(langs, "group")
+    term = Window.partitionBy("lang_no", "term")
+    sums = again.groupBy("lang_no", "key", "term", "group").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    split = checkpointed(
+        sums.select("*", F.sum("docs").over(term).alias("held"), F.sum("n").over(term).alias("n_lang"), (F.row_number().over(term.orderBy("group")) == 1).alias("first"))
+        .where(F.col("held") >= least)
+        .withColumn("own", F.concat_ws(" ", "lang_no", "term"))
+    )
+    single = counts.join(shared, "key", "left_anti").select("key", whole, *columns)
+    return single.union(split.select("key", "own", *columns)), names.where("least = last").select("key", whole, "least.term").union(split.where("first").select("key", "own", "term"))
 
 
 def _chance(n: Column | str, total: str, terms: str) -> Column:
@@ -209,22 +243,23 @@ def source_divergence(documents: DataFrame, least: int = LEAST_DOCUMENTS, top: i
     empty table gives an empty result.
     """
     documents = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts, names = common_terms(documents, least, bits)
-    key = [F.col("digest"), F.coalesce("own", F.lit(""))]
-    by_term = Window.partitionBy("lang", *key)
-    first = F.row_number().over(by_term.orderBy("source")) == 1
-    counts = checkpointed(counts.select("*", F.sum("n").over(by_term).alias("n_lang"), first.alias("first")))
-    langs = counts.groupBy("lang").agg(F.sum("n").alias("total_lang"), F.count_if("first").alias("terms"))
-    totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = checkpointed(
-        documents.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(langs, "lang", "left").fillna(0, ["total", "total_lang", "terms"])
+    # A language's sources are compared in pairs, so there are few enough to be numbered in one task.
+    groups = checkpointed(
+        documents.select("lang", "source").distinct().select(
+            "lang", "source", F.row_number().over(Window.orderBy("lang", "source")).alias("group"), F.dense_rank().over(Window.orderBy("lang")).alias("lang_no")
+        )
     )
-    chances = counts.join(sources, ["lang", "source"]).select(
-        "lang", "source", "digest", "own", _chance("n", "total", "terms").alias("p"), _chance("n_lang", "total_lang", "terms").alias("q")
+    counts, names = common_terms(documents.join(groups, ["lang", "source"]).select("lang_no", "group", "text"), groups.select("group", "lang_no"), least, bits)
+    counts = counts.join(groups, "group")
+    langs = counts.groupBy("lang").agg(F.sum("n").alias("total_lang"), F.count_if("first").alias("terms"))
+    totals = counts.groupBy("group").agg(F.sum("n").alias("total"))
+    sources = checkpointed(groups.join(totals, "group", "left").join(langs, "lang", "left").fillna(0, ["total", "total_lang", "terms"]))
+    chances = counts.select("key", "own", "group", "n", "n_lang").join(sources, "group").select(
+        "lang", "source", "key", "own", _chance("n", "total", "terms").alias("p"), _chance("n_lang", "total_lang", "terms").alias("q")
     )
 
     buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    number = F.xxhash64(*key) if bits < 64 else F.when(F.col("own").isNull(), F.col("digest")).otherwise(F.xxhash64(*key))
+    number = F.when(F.col("own").isNull(), F.col("key")).otherwise(F.xxhash64("key", "own"))
     terms = chances.select("lang", "source", "p", number.alias("number")).withColumn("bucket", F.pmod("number", F.lit(buckets)).cast("int"))
     absent = F.when(F.col("terms") > 0, _chance(F.lit(0), "total", "terms")).otherwise(1)
     everywhere = sources.select("lang", "source", absent.alias("absent"), F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"))
@@ -237,8 +272,8 @@ def source_divergence(documents: DataFrame, least: int = LEAST_DOCUMENTS, top: i
     own = Window.partitionBy("lang", "source")
     above = chances.where("p > q").withColumn("value", _divergence(F.col("p"), F.col("q")))
     best = above.withColumn("place", F.rank().over(own.orderBy(F.desc("value")))).where(F.col("place") <= top)
-    same = [best["lang"] == names["lang"], best["digest"] == names["digest"], best["own"].eqNullSafe(names["own"])]
-    terms = best.join(names, same).select(best["lang"], "source", F.col("term").alias("item"), "value")
+    same = (best["key"] == names["key"]) & best["own"].eqNullSafe(names["own"])
+    terms = best.join(names, same).select("lang", "source", F.col("term").alias("item"), "value")
 
     ranked = F.row_number().over(own.orderBy(F.desc("value"), "item")).alias("rank")
     columns = ("lang", "source", "part", "item", "value", ranked)

@@ -14,8 +14,10 @@ spaces, and each worker tokenises and aligns a stretch once, however often it oc
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 from operator import itemgetter
 
 import numpy as np
@@ -78,24 +80,26 @@ class TokenAligner:
     def _align(self, text: str, a, b) -> tuple[str, bytes, int, int] | None:
         """Groups, links and numbers of tokens of one stretch; None if the tokens don't spell it."""
         data = f" {text}".encode()
-        a_ids, b_ids = a.ids, [piece.id for piece in b.pieces]
-        a_tokens, b_tokens = list(map(self.a_bytes.__getitem__, a_ids)), list(map(self.b_bytes.__getitem__, b_ids))
+        a_ids, b_ids, a_spans = a.ids, [piece.id for piece in b.pieces], a.offsets
+        a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
         if b"".join(a_tokens) != data or b"".join(b_tokens) != data:
             return None
-        spans = a.offsets
-        if len(data) > len(text) + 1:
-            places = np.cumsum([0, *(len(c.encode()) for c in f" {text}")]).tolist()
-            spans = [(places[first], places[last]) for first, last in spans]
         # The space that B puts before a text is in no span.
-        a_ends = byte_ends(spans, a_tokens)
-        b_ends = byte_ends([(piece.begin + 1, piece.end + 1) for piece in b.pieces], b_tokens)
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted(set(a_ends).intersection(b_ends)):
-            first, other = i, j
-            i, j = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-            groups.append(f"{','.join(map(str, a_ids[first:i]))}|{','.join(map(str, b_ids[other:j]))}")
-            links.append(a_ids[i - 1] * self.pieces + b_ids[j - 1])
-        return ";".join(groups), np.array(links, np.int64).tobytes(), len(a_ids), len(b_ids)
+        if len(data) == len(text) + 1:
+            a_ends, b_ends = [end for _, end in a_spans], [piece.end + 1 for piece in b.pieces]
+        else:
+            places = [0, *accumulate(len(c.encode()) for c in f" {text}")]
+            a_ends = byte_ends([(places[first], places[last]) for first, last in a_spans], a_tokens)
+            b_ends = byte_ends([(piece.begin + 1, piece.end + 1) for piece in b.pieces], b_tokens)
+        groups, links, first, other, j = [], array("q"), 0, 0, 0
+        for i, end in enumerate(a_ends):
+            while b_ends[j] < end:
+                j += 1
+            if b_ends[j] == end:
+                groups.append(f"{','.join(map(str, a_ids[first : i + 1]))}|{','.join(map(str, b_ids[other : j + 1]))}")
+                links.append(a_ids[i] * self.pieces + b_ids[j])
+                first, other = i + 1, j + 1
+        return ";".join(groups), links.tobytes(), len(a_ids), len(b_ids)
 
     def align(self, texts: list[str | None]) -> list[tuple[str, np.ndarray, int, int]]:
         """Groups, links and numbers of tokens of each text."""
