@@ -16,6 +16,7 @@ from claimlens.llm.nearest import nearest_neighbours
 from claimlens.llm.packing import pack_pieces, tokenised_pieces
 from claimlens.llm.pseudonyms import pseudonymise
 from claimlens.llm.repeated_phrases import remove_repeated_phrases
+from claimlens.llm.shingle_join import shingle_components
 from claimlens.llm.source_terms import source_divergence
 from claimlens.llm.token_alignment import alignment_summary
 from claimlens.llm.toxicity import score_toxicity, train_toxicity
@@ -107,3 +108,8 @@ def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a byte-level and a piece tokenizer cut every document."""
     return alignment_summary(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def similar_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id that links between similar texts lead to."""
+    return shingle_components(read(spark, data_dir, "documents"))
