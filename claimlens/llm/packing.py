@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from claimlens.llm.storage import checkpointed
 
@@ -34,7 +35,7 @@ GROUPS = 400
 #: Pieces longer than this share of a sequence are large.
 LARGE_SHARE = 1 / 3
 #: Word pieces whose ids a Python worker keeps.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 
 _CHUNK = re.compile(r"[^\x20\x09-\x0D]+")
 #: Characters whose lower case and Unicode normal form need no context, and how the vocabulary's own
@@ -236,6 +237,27 @@ class PackingPlan:
         return tuple(np.array(rows, np.int64).reshape(-1, 3).T)
 
 
+def _narrowed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ids as bytes, two for each where they fit, else four."""
+    for batch in batches:
+        ids = batch.column("ids")
+        values, ends = ids.flatten().to_numpy(), ids.offsets.to_numpy() - ids.offsets[0].as_py()
+        width = 2 if values.max(initial=0) < 1 << 16 else 4
+        buffers = [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(values.astype(f"<u{width}"))]
+        yield batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.Array.from_buffers(pa.binary(), len(ids), buffers))
+
+
+def _widened(column: pa.BinaryArray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each piece's ids end, and all ids as little-endian 32-bit numbers."""
+    ends = np.concatenate([[0], np.cumsum(lengths)])
+    _, offsets, data = column.buffers()
+    places = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1]
+    widths = np.diff(places) // lengths
+    if (widths == 2).all():
+        return ends, np.frombuffer(data, "<u2", ends[-1], places[0]).astype("<i4")
+    return ends, np.concatenate([np.frombuffer(data, f"<u{w}", n, at).astype("<i4") for w, n, at in zip(widths, lengths, places, strict=False)])
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int = GROUPS) -> DataFrame:
     """`pieces` with their places, in as few sequences of `capacity` as the plan finds.
 
@@ -243,7 +265,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int
     the packed ids as little-endian 32-bit numbers), sequence_id and offset. The pieces of a sequence
     follow each other without gaps. Repeated rows are packed each. An empty table stays empty.
     """
-    pieces = checkpointed(pieces)
+    columns = [f"`{field.name}` {'binary' if field.name == 'ids' else field.dataType.simpleString()}" for field in pieces.schema]
+    result = StructType([*pieces.schema, *(StructField(name, LongType()) for name in ("ids_crc32", "sequence_id", "offset"))])
+    pieces = checkpointed(pieces.mapInArrow(_narrowed, ", ".join(columns)))
     spread = 4 * int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(spread)))
     sizes = pieces.groupBy("length", "part").count()
@@ -264,13 +288,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int
         for batch in batches:
             key = (batch.column("length").to_numpy() << 48) + batch.column("rank").to_numpy()
             run = np.searchsorted(keys, key, side="right") - 1
+            ends, values = _widened(batch.column("ids"), batch.column("length").to_numpy())
+            batch = batch.set_column(batch.schema.get_field_index("ids"), "ids", pa.ListArray.from_arrays(ends.astype(np.int32), values))
             kept = [name for name in batch.schema.names if name != "rank"]
-            ids = batch.column("ids")
-            ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<i4", copy=False)
             digests = pa.array([zlib.crc32(values[start:end]) for start, end in zip(ends, ends[1:], strict=False)], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [*map(batch.column, kept), digests, pa.array(sequences[run] + key - keys[run]), pa.array(offsets[run])], [*kept, "ids_crc32", "sequence_id", "offset"]
             )
 
-    schema = ranked.drop("rank").schema.add("ids_crc32", "long").add("sequence_id", "long").add("offset", "long")
-    return ranked.mapInArrow(place, schema)
+    return ranked.mapInArrow(place, result)
