@@ -12,7 +12,7 @@ import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Characters scored at once.
-BATCH_CHARACTERS = 1 << 21
+BATCH_CHARACTERS = 1 << 18
 _EDGE = 1
 #: Symbols that a text may hold but the training texts don't.
 _SPARE_SYMBOLS = 1000

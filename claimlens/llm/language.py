@@ -24,6 +24,9 @@ TOLERANCE = 1.0
 
 class LanguageModel:
     def __init__(self, texts: dict[str, list[str]]) -> None:
+        self.labels = np.array([UNDETERMINED], object)
+        if not texts:
+            return
         fitted = {label: part for label, own in texts.items() if (part := [t for k, t in enumerate(own) if k % 4] or own)}
         self.models = CharacterModels(fitted, ORDER)
         self.labels = np.array(self.models.labels, object)
@@ -41,7 +44,9 @@ class LanguageModel:
         return shares / shares.sum(axis=1, keepdims=True)
 
     def identify(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Language, score and rejection of each text."""
+        """Language, score and rejection of each text; a model of no language rejects all."""
+        if self.labels[0] == UNDETERMINED:
+            return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.ones(len(texts), bool)
         means, sizes = self.models.mean_scores(texts)
         best = means.argmax(axis=1)
         empty = sizes == 0
@@ -53,7 +58,8 @@ class LanguageModel:
 def train_languages(documents: DataFrame, per_language: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> LanguageModel:
     """Train on at most `per_language` documents of each language and `characters` in all.
 
-    Reads doc_id, text and lang; rows without a text or a language don't count.
+    Reads doc_id, text and lang; rows without a text or a language don't count. If there are no others,
+    the model knows no language: every text is undetermined and rejected.
     """
     chosen = F.broadcast(labelled_sample(documents.where("text IS NOT NULL").select("doc_id", F.col("lang").alias("label")), per_language))
     rows = documents.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id").select("label", "number", "text").toPandas()
@@ -61,8 +67,6 @@ def train_languages(documents: DataFrame, per_language: int = SAMPLE_DOCUMENTS,
     for label, own in rows.sort_values(["label", "number"]).groupby("label"):
         before = own["text"].str.len().cumsum() - own["text"].str.len()
         texts[label] = own["text"][before < characters / rows["label"].nunique()].tolist()
-    if not texts:
-        raise ValueError("No document has both a text and a language.")
     return LanguageModel(texts)
 
 
