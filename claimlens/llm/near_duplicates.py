@@ -5,11 +5,8 @@
    process over [0, w) to random slots, and each slot keeps its earliest point. Two texts agree in a
    slot with a probability equal to their weighted Jaccard similarity. The weights are split at
    powers of two, so a shingle costs its logarithm, and points too late to matter are never drawn.
-3. Texts that agree in a whole band of slots meet in a bucket. There all are compared with the most
-   central text, the one with the most company over all bands, by the true overlap of shingles.
-   This takes a number of comparisons in proportion to the bucket. A second pass asks for two
-   common bands and picks new centres, to link texts that are like a member of a group but not
-   like its centre.
+3. Texts that agree in a whole band of slots form a block. In each block every similar pair is found
+   by the true overlap of shingles, or joined by others already.
 4. Linked texts form a group, named by its smallest doc_id.
 """
 
@@ -22,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.llm.graphs import connected
+from claimlens.llm.set_search import similar_sets
 from claimlens.llm.storage import checkpointed
 from claimlens.llm.words import hashed_words, mix, row_shingles
 
@@ -29,8 +28,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 16 bands of 4 slots: texts with a similarity of 0.8 share no band once in 4,500 times.
 BANDS, BAND_SLOTS = 16, 4
-#: Distance of the second band that texts must share, for each pass; 0 asks for one band only.
-PASSES = (0, 1)
 _SLOTS = BANDS * BAND_SLOTS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -110,90 +107,37 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Weighted Jaccard similarity of the two texts in each row."""
-    for whole in batches:
-        for at in range(0, whole.num_rows, 500):
-            batch, sides = whole.slice(at, 500), []
-            for name in ("text", "centre_text"):
-                keys, rows, weights = [], [], []
-                for first, _, row, hashes, weight in weighted_shingles(batch.column(name)):
-                    keys.append(mix(hashes + (row + first).astype(np.uint64) * _STEP))
-                    rows.append(row + first)
-                    weights.append(weight)
-                sides.append(tuple(np.concatenate(x) for x in (keys, rows, weights)))
-            (keys, rows, weights), (others, other_rows, other_weights) = sides
-            _, mine, theirs = np.intersect1d(keys, others, return_indices=True)
-            count = batch.num_rows
-            shared = np.bincount(rows[mine], np.minimum(weights[mine], other_weights[theirs]), count)
-            union = np.bincount(rows, weights, count) + np.bincount(other_rows, other_weights, count) - shared
-            yield pa.RecordBatch.from_arrays([batch.column("text_id"), batch.column("centre"), pa.array(shared / np.maximum(union, 1))], ["text_id", "centre", "similarity"])
-
-
-def _buckets(texts: DataFrame, shift: int, *more: str) -> DataFrame:
-    """Texts that agree in a band, and for a shift above 0 in the band that many places on too."""
-    key = (lambda band: band) if not shift else (lambda band, i: F.xxhash64(band, F.get("bands", (i + shift) % BANDS)))
-    members = texts.select("text_id", "bands", *more, F.explode(F.transform("bands", key)).alias("bucket"))
-    sizes = members.groupBy(F.col("bucket").alias("shared")).agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(sizes, F.col("bucket") == F.col("shared")).select("bucket", "size", "text_id", "bands", *more)
-
-
-def connected(links: DataFrame) -> DataFrame:
-    """node and its component's smallest node, from links between columns a and b.
-
-    Every node takes the smallest component among itself and its neighbours, then that of its
-    component, until nothing changes.
+def _multisets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each text, and for the k-th occurrence of one another hash.
+
+    So the plain Jaccard similarity of these sets is the weighted one of the texts.
     """
-    both = checkpointed(links.select("a", "b").union(links.select("b", "a")).distinct())
-    found = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
-    while True:
-        found = checkpointed(found)
-        near = both.join(found, F.col("b") == F.col("node")).groupBy(F.col("a").alias("node")).agg(F.min("component").alias("near"))
-        lower = found.join(near, "node").select("node", F.least("component", "near").alias("next"), "component")
-        jump = lower.select(F.col("node").alias("next"), F.col("next").alias("further"))
-        changed = checkpointed(lower.join(jump, "next", "left").select("node", F.least("next", "further").alias("component"), F.col("component").alias("before")))
-        found = changed.select("node", "component")
-        if changed.where("component < before").isEmpty():
-            return found
+    for batch in batches:
+        for first, count, rows, hashes, weights in weighted_shingles(batch.column("text")):
+            place = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+            rows, hashes = np.repeat(rows, weights), mix(np.repeat(hashes, weights) + place.astype(np.uint64) * _STEP)
+            order = np.lexsort((hashes, rows))
+            ends = np.searchsorted(rows[order], np.arange(count + 1)).astype(np.int32)
+            sets = pa.ListArray.from_arrays(ends, pa.array(hashes[order].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("text_id").slice(first, count), batch.column("block").slice(first, count), pa.array(np.diff(ends), pa.int64()), sets], ["set_id", "block", "n", "shingles"])
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """doc_id, class_id and n_links for every row of `documents`.
+    """doc_id and class_id for every row of `documents`.
 
     Reads doc_id and text. class_id is the smallest doc_id among the documents joined by a chain of
-    texts with at least `similarity`; n_links is the number of similar texts found for the
-    document's own. Null and empty texts are copies of each other. Texts without a word are similar
-    only to their copies. Rows without a doc_id are left out; repeated rows each give a row. An
-    empty table gives an empty result.
+    texts with at least `similarity`, in hundredths. Null and empty texts are copies of each other. Texts
+    without a word are similar only to their copies. Rows without a doc_id are left out; repeated rows
+    each give a row. An empty table gives an empty result.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id IS NOT NULL")
     signed = checkpointed(rows.select("doc_id", F.md5("text").alias("copy"), "text").mapInArrow(_bands, "doc_id long, copy string, bands array<long>"))
     texts = signed.groupBy("copy").agg(F.min("doc_id").alias("text_id"), F.first("bands").alias("bands"))
-    met = _buckets(texts, 0)
-    company = checkpointed(met.groupBy("text_id").agg(F.sum("size").alias("company"), F.first("bands").alias("bands")))
-    known = checkpointed(rows.join(company.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi").groupBy("doc_id").agg(F.first("text").alias("text")))
-
-    links = groups = tested = None
-    for shift in PASSES:
-        placed = company.withColumn("component", F.col("text_id")) if groups is None else company.join(groups, F.col("text_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "text_id"))
-        buckets = _buckets(placed, shift, "company", "component")
-        eligible = buckets if tested is None else buckets.join(tested, F.col("text_id") == F.col("tested"), "left_anti")
-        centres = eligible.groupBy(F.col("bucket").alias("of_bucket")).agg(F.max_by(F.struct(F.col("text_id").alias("centre"), F.col("component").alias("group")), F.struct("company", -F.col("text_id"))).alias("chosen"))
-        pairs = checkpointed(
-            buckets.join(centres, F.col("bucket") == F.col("of_bucket")).where("component <> chosen.group").select("text_id", "chosen.centre").distinct()
-        )
-        first = pairs.join(known.select(F.col("doc_id").alias("text_id"), "text"), "text_id")
-        compared = first.join(known.select(F.col("doc_id").alias("centre"), F.col("text").alias("centre_text")), "centre")
-        found = compared.select("text_id", "centre", "text", "centre_text").mapInArrow(_overlaps, "text_id long, centre long, similarity double")
-        found = checkpointed(found.where(F.col("similarity") >= similarity).select(F.col("text_id").alias("a"), F.col("centre").alias("b")))
-        links = found if links is None else links.union(found)
-        groups = connected(links)
-        tested = pairs.select(F.col("centre").alias("tested")).distinct()
-
+    members = texts.select("text_id", F.explode("bands").alias("bucket"))
+    least = members.groupBy("bucket").agg(F.min("text_id").alias("least"), F.count("*").alias("size")).where("size > 1")
+    blocks = connected(members.join(least, "bucket").where("text_id > least").select(F.col("least").alias("a"), F.col("text_id").alias("b")))
+    placed = rows.join(blocks.select(F.col("node").alias("doc_id"), F.col("component").alias("block")), "doc_id").select(F.col("doc_id").alias("text_id"), "block", "text")
+    sets = checkpointed(placed.mapInArrow(_multisets, "set_id long, block long, n long, shingles array<long>"))
+    groups = connected(similar_sets(sets, round(100 * similarity)))
     named = signed.select("doc_id", "copy").join(texts.select("copy", "text_id"), "copy")
-    both = links.union(links.select("b", "a")).distinct().groupBy(F.col("a").alias("of_text")).agg(F.count("*").alias("n_links"))
-    return (
-        named.join(groups, F.col("text_id") == F.col("node"), "left")
-        .join(both, F.col("text_id") == F.col("of_text"), "left")
-        .select("doc_id", F.coalesce("component", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))
-    )
+    return named.join(groups, F.col("text_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "text_id").alias("class_id"))

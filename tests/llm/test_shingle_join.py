@@ -8,7 +8,8 @@ import re
 import numpy as np
 import pytest
 
-from claimlens.llm.shingle_join import find_links, segment_keys, shingle_components
+from claimlens.llm.set_search import find_links
+from claimlens.llm.shingle_join import segment_keys, shingle_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

@@ -59,6 +59,22 @@ def test_near_duplicates_group_copies_and_leave_others(table, rows):
     assert groups == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 6, 8: 8, 9: 9, 10: 10, 11: 11, 12: 12, 13: 12}
 
 
+def test_groups_hold_every_similar_pair_of_a_large_group(table, words):
+    """Texts a few edits from one original: many are near the threshold, and some are like a few others only."""
+    pick, base, texts = random.Random(11), words(200).split(), []
+    for k in range(400):
+        own = list(base)
+        for place in pick.sample(range(200), 2 + k % 5):
+            own[place] = f"w{pick.randrange(10**6)}"
+        texts.append(" ".join(own))
+    texts += ["a b c d e " * 30, "a b c d e " * 36, "a b c d e " * 60]
+    group = {row.doc_id: row.class_id for row in near_duplicates(table([*enumerate(texts)])).collect()}
+    bags = [collections.Counter(zip(*(text.split()[k:] for k in range(5)), strict=False)) for text in texts]
+    pairs = [(i, j) for j in range(len(bags)) for i in range(j) if (bags[i] & bags[j]).total() >= 0.8 * (bags[i] | bags[j]).total()]
+    assert len(pairs) > 100 and all(group[i] == group[j] for i, j in pairs)
+    assert group[400] == group[401] != group[402]
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, table, words):
     item = words(40)
     replaced = item.split()
