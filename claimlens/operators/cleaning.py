@@ -194,6 +194,17 @@ def rejected_claims(raw: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def claims_by_month_and_category(raw: DataFrame, rules: DataFrame) -> DataFrame:
+    """Month, category and amount of every clean row, and a row without a month for each
+    raw row whose month does not parse, so that one scan gives both counts."""
+    month, category = F.col("_cl_month"), F.col("_cl_category")
+    return tag_claims(raw, rules).where(month.isNull() | ~F.col("_cl_excluded")).select(
+        month.alias("month"),
+        F.when(month.isNotNull(), fill_name(category)).alias("service_category"),
+        coerce_amount(null_tokens_to_null(F.col("paid_raw"))).alias("paid_amount"),
+    )
+
+
 def kept_raw_claims(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Raw rows, unchanged, that cleaning keeps."""
     tagged = tag_claims(raw, rules)

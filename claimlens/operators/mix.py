@@ -15,7 +15,7 @@ from claimlens.functions import safe_ratio, strip_ws, sum0
 from claimlens.operators.common import materialize
 from claimlens.operators.compare import as_date
 from claimlens.operators.panel import value_expr
-from claimlens.operators.ranking import pool_other, rank_members
+from claimlens.operators.ranking import pool_other
 
 SEPARATOR = " · "  # space, middle dot, space
 
@@ -80,8 +80,7 @@ def payer_combo_mix(
         ["payer", "combo"],
         "left",
     ).withColumn("total", F.coalesce("total", F.lit(0).cast("decimal(38,2)")))
-    ranks = rank_members(totals, "combo", "total", partition=("payer",))
-    pooled, members = pool_other(kept_sums, ranks, "combo", top_n, "value", ("payer",))
+    pooled, members = pool_other(kept_sums, totals, "combo", top_n, "value", ("payer",))
     grid = members.join(kept_months, "payer", "inner")
     filled = grid.join(pooled, ["payer", "month", "combo", "is_other", "rank"], "left")
     filled = filled.withColumn(

@@ -74,7 +74,7 @@ def zero_fill(
 
 
 def dense_panel(
-    clean: DataFrame, dim: str, value: str = "net", amount: str = "paid_amount", out: str = "net",
+    clean: DataFrame | None, dim: str, value: str = "net", amount: str = "paid_amount", out: str = "net",
     sums: DataFrame | None = None,
 ) -> DataFrame:
     """Month x ``dim`` panel of ``value`` over observed months, zero-filled.

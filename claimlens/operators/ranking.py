@@ -7,14 +7,30 @@ sums, and zero-filling happens after pooling so the grid has at most
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import sum0
+from claimlens.operators.common import materialize
 
 OTHER = "Other"
 
 
+def rank_all(df: DataFrame, *order: Column) -> DataFrame:
+    """Add ``rank`` by ``order`` over all rows, without bringing them into one task.
+
+    The rows are dealt into ranges, ranked within each and moved up by the sizes of the ranges
+    before. There are no more ranges than shuffle partitions, so their sizes fit a broadcast.
+    """
+    dealt = materialize(df.repartitionByRange(*order).withColumn("_cl_range", F.spark_partition_id()))
+    sizes = dealt.groupBy(F.col("_cl_range").alias("_cl_of")).count()
+    before = F.sum("count").over(Window.orderBy("_cl_of")) - F.col("count")
+    starts = F.broadcast(sizes.select("_cl_of", before.alias("_cl_before")))
+    own = F.row_number().over(Window.partitionBy("_cl_range").orderBy(*order))
+    ranked = dealt.join(starts, F.col("_cl_range") == F.col("_cl_of")).withColumn("rank", own + F.col("_cl_before"))
+    return ranked.select(*df.columns, F.col("rank").cast("bigint").alias("rank"))
+
+
 def rank_members(
     totals: DataFrame, member: str, total: str = "total", partition: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -52,46 +68,33 @@ def pool_rest(
 
 def pool_other(
     sums: DataFrame,
-    ranks: DataFrame,
+    totals: DataFrame,
     member: str,
     top_n: int,
     value: str = "value",
     partition: tuple[str, ...] = (),
 ) -> tuple[DataFrame, DataFrame]:
-    """Pool members ranked past ``top_n`` into ``Other``.
+    """Pool all but the ``top_n`` largest members of each partition into ``Other``.
 
-    ``sums`` has (partition, month, member, value) and ``ranks`` (partition,
-    member, rank) for every member. Returns the pooled monthly sums and the
-    output members, each as (partition, member, is_other, rank). ``Other``
-    exists only when some member ranks past ``top_n``; a real member named
-    ``Other`` stays apart through ``is_other``.
+    ``sums`` has (partition, month, member, value) and ``totals`` (partition,
+    member, total) for every member. Returns the pooled monthly sums and the
+    output members, each as (partition, member, is_other, rank). Only the top
+    members are ranked; the rest are counted. ``Other`` exists only when there
+    are more than ``top_n`` members; a real member named ``Other`` stays apart
+    through ``is_other``.
     """
-    keys = [*partition, member]
-    value_type = sums.schema[value].dataType
-    is_other = F.col("rank") > top_n
-    labelled = ranks.select(
-        *keys,
-        F.when(is_other, F.lit(OTHER)).otherwise(F.col(member)).alias("_cl_out"),
-        is_other.alias("is_other"),
-        F.when(is_other, F.lit(top_n + 1)).otherwise(F.col("rank")).cast("bigint").alias("_cl_rank"),
-    )
-    members = labelled.select(
+    top = top_members(totals, member, top_n, partition=partition).select(*partition, member, "rank")
+    pooled_member = (F.lit(OTHER).alias(member), F.lit(True).alias("is_other"), F.lit(top_n + 1).cast("bigint").alias("rank"))
+    many = totals.groupBy(*partition).agg(F.count(F.lit(1)).alias("_cl_members")).where(F.col("_cl_members") > top_n)
+    members = top.select(*partition, member, F.lit(False).alias("is_other"), "rank").union(many.select(*partition, *pooled_member))
+    is_other = F.col("rank").isNull()
+    labelled = sums.join(top, [*partition, member], "left").select(
         *partition,
-        F.col("_cl_out").alias(member),
-        "is_other",
-        F.col("_cl_rank").alias("rank"),
-    ).distinct()
-    pooled = (
-        sums.join(labelled, keys, "inner")
-        .groupBy(*partition, "month", "_cl_out", "is_other", "_cl_rank")
-        .agg(sum0(F.col(value)).cast(value_type).alias(value))
-        .select(
-            *partition,
-            "month",
-            F.col("_cl_out").alias(member),
-            "is_other",
-            F.col("_cl_rank").alias("rank"),
-            value,
-        )
+        "month",
+        F.when(is_other, F.lit(OTHER)).otherwise(F.col(member)).alias(member),
+        is_other.alias("is_other"),
+        F.coalesce("rank", F.lit(top_n + 1)).cast("bigint").alias("rank"),
+        value,
     )
-    return pooled, members
+    keys = [*partition, "month", member, "is_other", "rank"]
+    return labelled.groupBy(*keys).agg(sum0(F.col(value)).cast(sums.schema[value].dataType).alias(value)), members

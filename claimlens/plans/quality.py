@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from claimlens.functions import null_tokens_to_null, parse_month
 from claimlens.operators import cleaning, quality
+from claimlens.operators.aliases import alias_candidates
+from claimlens.operators.common import materialize
 from claimlens.operators.panel import dense_panel
 from claimlens.plans.common import load_clean, log, output_dir, write_table
 from claimlens.sources.tables import read_category_rules, read_claims, read_specialty_aliases
@@ -124,7 +126,8 @@ def payer_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net per service category, largest first."""
-    return quality.member_totals(load_clean(spark, data_dir), "service_category")
+    measures = quality.claim_measures(load_clean(spark, data_dir), ("service_category",))
+    return quality.member_totals(measures, "service_category")
 
 
 def claims_quality_report(
@@ -132,29 +135,27 @@ def claims_quality_report(
 ) -> DataFrame:
     """The whole quality run: one summary row plus per-category tables.
 
-    The clean table is written once (partitioned by month) and every report
-    reads that table, so the feed is cleaned a single time. Side outputs:
+    The feed is read twice: once for sums per month and category, from which
+    every table rolls up, and once for the duplicates. Side outputs:
     ``category_quality``, ``category_totals`` and ``monthly_by_category``.
     """
     base = output_dir(spark, "claims_quality_report", data_dir, out_dir)
-    raw = read_claims(spark, data_dir)
-    clean = cleaning.clean_claims(
-        raw, read_category_rules(spark, data_dir), read_specialty_aliases(spark, data_dir)
-    )
-    stored = write_table(clean, os.path.join(base, "clean_claims"), ("month",))
-    write_table(
-        quality.member_quality(stored, "service_category"),
-        os.path.join(base, "category_quality"),
-        read_back=False,
-    )
-    write_table(
-        quality.member_totals(stored, "service_category"),
-        os.path.join(base, "category_totals"),
-        read_back=False,
-    )
-    write_table(
-        dense_panel(stored, "service_category"),
-        os.path.join(base, "monthly_by_category"),
-        read_back=False,
-    )
-    return quality.quality_summary(stored, cleaning.invalid_month_count(raw))
+    dim = "service_category"
+    claims = cleaning.claims_by_month_and_category(read_claims(spark, data_dir), read_category_rules(spark, data_dir))
+    measures = materialize(quality.claim_measures(claims, ("month", dim)))
+    kept = measures.where("month IS NOT NULL")
+    by_category = quality.roll_up(kept, (dim,))
+    tables = {
+        "category_quality": quality.rank_quality(by_category, dim),
+        "category_totals": quality.member_totals(by_category, dim),
+        "monthly_by_category": dense_panel(None, dim, sums=kept.select("month", dim, "net")),
+    }
+    for name, table in tables.items():
+        write_table(table, os.path.join(base, name), read_back=False)
+    clean = load_clean(spark, data_dir)
+    return quality.quality_summary(measures, quality.duplicate_count(clean), len(clean.columns))
+
+
+def name_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category and specialty names spelled almost alike, to extend the alias lists."""
+    return alias_candidates(load_clean(spark, data_dir), ("service_category", "claim_specialty"))
