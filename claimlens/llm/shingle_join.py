@@ -16,16 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.graphs import connected
 from claimlens.llm.set_search import PART_SHINGLES, similar_sets
 from claimlens.llm.storage import checkpointed
 from claimlens.llm.words import Alphabet, hashed_words, mix, row_shingles
+from claimlens.operators.components import connected
 
 SHINGLE_WORDS = 4
 #: Least similarity of linked documents, in hundredths.
 SIMILARITY = 85
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_SALTS = np.array([0x2545F4914F6CDD1D, 0x9E6C63D0676A9A99], np.uint64)
 _LOWER = Alphabet()
 _LOWER.values[0x41:0x5B] = _LOWER.values[0x61:0x7B]
 
@@ -59,8 +60,8 @@ def _described(size: int, with_shingles: bool):
             for first, count, rows, hashes in shingle_sets(batch.column("text"), size):
                 ends = np.searchsorted(rows, np.arange(count + 1))
                 digests = []
-                for salt in (1, 2):
-                    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + np.uint64(salt) * _STEP))])
+                for salt in _SALTS:
+                    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes + salt))])
                     digests.append(pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)))
                 columns = {"doc_id": batch.column("doc_id").slice(first, count), "n": pa.array(np.diff(ends)), "high": digests[0], "low": digests[1]}
                 if with_shingles:
