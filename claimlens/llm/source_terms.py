@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ DIGEST_BITS = 64
 HELD_COUNTS = 1_000_000
 #: Chances of a table of terms and sources that are compared at once.
 CELLS = 1 << 21
+#: Common terms up to which their keys go to every task, 8 bytes each; more are joined.
+SENT_KEYS = 2_000_000
 _SLICE_BYTES = 1 << 22
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -69,7 +72,7 @@ def terms_of(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
 
 
 def _keys(terms: list[str], langs: np.ndarray, of: np.ndarray, bits: int) -> np.ndarray:
-    """A digest for each pair of a language's number and a term: terms[of[i]] in langs[i]."""
+    """A digest for each pair of a language's hash and a term: terms[of[i]] in langs[i]."""
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, terms), np.uint64, len(terms))
     return ((digests[of] + langs.astype(np.uint64) * _STEP) >> np.uint64(64 - bits)).view(np.int64)
 
@@ -84,7 +87,7 @@ def _summed(keys: np.ndarray, groups: np.ndarray, *values: np.ndarray) -> list[n
 
 def _slice_counts(batch: pa.RecordBatch, bits: int) -> Iterator[tuple[pa.Array, np.ndarray, list[np.ndarray]]]:
     """For slices of rows: the terms, which of them each entry is, and its key, group, occurrences and documents."""
-    langs, groups = (batch.column(c).to_numpy().astype(np.int64) for c in ("lang_no", "group"))
+    langs, (names, groups) = batch.column("language").to_numpy(), np.unique(batch.column("group").to_numpy(), return_inverse=True)
     for at, rows, terms in terms_of(batch.column("text")):
         coded = terms.dictionary_encode()
         size = max(1, len(coded.dictionary))
@@ -94,6 +97,7 @@ def _slice_counts(batch: pa.RecordBatch, bits: int) -> Iterator[tuple[pa.Array,
         lang = np.zeros(len(by_group), np.int64)
         lang[entry] = langs[at + rows]
         group, code = np.divmod(by_group, size)
+        group = names[group]
         keys = _keys(coded.dictionary.to_pylist(), lang, code, bits)
         yield coded.dictionary, code, [keys, group, np.bincount(entry, n, len(group)).astype(np.int64), np.bincount(entry, minlength=len(group))]
 
@@ -107,7 +111,7 @@ def _packed_counts(buckets: int, bits: int):
         order = np.argsort(bucket, kind="stable")
         used, first = np.unique(bucket[order], return_index=True)
         ends = pa.array(np.append(first, len(order)), pa.int32())
-        lists = [pa.ListArray.from_arrays(ends, pa.array(x[order], kind)) for x, kind in ((keys, pa.int64()), (groups, pa.int32()), (n, pa.int64()), (docs, pa.int64()))]
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x[order], kind)) for x, kind in ((keys, pa.int64()), (groups, pa.int64()), (n, pa.int32()), (docs, pa.int32()))]
         return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), *lists], ["bucket", "keys", "groups", "n", "docs"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,14 +129,14 @@ def _packed_counts(buckets: int, bits: int):
     return count
 
 
-_KEPT = pa.schema([("key", pa.int64()), ("group", pa.int32()), ("n", pa.int64()), ("n_lang", pa.int64()), ("first", pa.bool_())])
+_KEPT = pa.schema([("key", pa.int64()), ("group", pa.int64()), ("n", pa.int64()), ("n_lang", pa.int64()), ("first", pa.bool_())])
 
 
 def _kept(least: int):
     """Of one bucket, the counts of the terms that at least `least` documents hold."""
 
     def keep(packed: pa.Table) -> pa.Table:
-        keys, groups, n, docs = _summed(*(packed[c].combine_chunks().flatten().to_numpy() for c in ("keys", "groups", "n", "docs")))
+        keys, groups, n, docs = _summed(*(packed[c].combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("keys", "groups", "n", "docs")))
         first = np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)]
         starts, of = np.flatnonzero(first), np.cumsum(first) - 1
         common = np.add.reduceat(docs, starts)[of] >= least
@@ -142,50 +146,63 @@ def _kept(least: int):
     return keep
 
 
-def _strings(bits: int, counted: bool):
-    """The terms behind each key, and if `counted` their counts by group."""
+def _strings(bits: int, wanted: Broadcast | None, counted: bool = False):
+    """The terms behind each key, of the `wanted` keys only if these are given.
+
+    If `counted`, each has its occurrences and documents by group.
+    """
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            of_group = dict(zip(batch.column("group").to_pylist(), batch.column("language").to_pylist(), strict=True))
             for terms, code, (keys, groups, n, docs) in _slice_counts(batch, bits):
+                kept = np.arange(len(keys))
+                if wanted is not None:
+                    kept = np.flatnonzero(wanted.value[np.minimum(np.searchsorted(wanted.value, keys), len(wanted.value) - 1)] == keys)
                 if not counted:
-                    order = np.lexsort((code, keys))
-                    fresh = (np.diff(keys[order], prepend=0) != 0) | (np.diff(code[order], prepend=-1) != 0)
-                    once = order[fresh]
-                    keys, code, groups = keys[once], code[once], groups[once]
-                columns = {"key": pa.array(keys), "group": pa.array(groups, pa.int32()), "term": terms.cast(pa.string()).take(pa.array(code))}
+                    kept = kept[np.lexsort((code[kept], keys[kept]))]
+                    kept = kept[(np.diff(keys[kept], prepend=0) != 0) | (np.diff(code[kept], prepend=-1) != 0)]
+                language = pa.array(map(of_group.__getitem__, groups[kept].tolist()), pa.int64())
+                columns = {"key": pa.array(keys[kept]), "language": language, "term": terms.cast(pa.string()).take(pa.array(code[kept]))}
                 if counted:
-                    columns |= {"n": pa.array(n), "docs": pa.array(docs)}
+                    columns |= {"group": pa.array(groups[kept]), "n": pa.array(n[kept]), "docs": pa.array(docs[kept])}
                 yield pa.RecordBatch.from_pydict(columns)
 
     return fetch
 
 
-def common_terms(documents: DataFrame, langs: DataFrame, least: int = LEAST_DOCUMENTS, bits: int = DIGEST_BITS) -> tuple[DataFrame, DataFrame]:
+def common_terms(documents: DataFrame, least: int = LEAST_DOCUMENTS, bits: int = DIGEST_BITS, sent_keys: int = SENT_KEYS) -> tuple[DataFrame, DataFrame]:
     """Counts of the common terms and their strings.
 
-    `documents` has lang_no, group and text; `langs` has the lang_no of each group. The counts are key,
-    own, group, n, n_lang (over the language) and first (true once for each term); the strings are key,
-    own and term. `own` is the term's string where its key stands for several terms, else null.
+    `documents` has text and the hashes of its language and its group (language and source). The counts
+    are key, own, group, n, n_lang (over the language) and first (true once for each term); the strings
+    are key, own and term. `own` is the term's string where its key stands for several terms, else null.
     """
-    buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = documents.mapInArrow(_packed_counts(buckets, bits), "bucket int, keys array<long>, groups array<int>, n array<long>, docs array<long>")
-    counts = checkpointed(packed.groupBy("bucket").applyInArrow(_kept(least), "key long, group int, n long, n_lang long, first boolean"))
-    found = documents.mapInArrow(_strings(bits, False), "key long, group int, term string").join(counts.select("key").distinct(), "key", "left_semi")
-    named = F.struct("lang_no", "term")
-    names = checkpointed(found.join(langs, "group").groupBy("key").agg(F.min(named).alias("least"), F.max(named).alias("last")))
+    spark = documents.sparkSession
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = documents.mapInArrow(_packed_counts(buckets, bits), "bucket int, keys array<long>, groups array<long>, n array<int>, docs array<int>")
+    counts = checkpointed(packed.groupBy("bucket").applyInArrow(_kept(least), "key long, group long, n long, n_lang long, first boolean"))
+    keys = counts.where("first").select("key")
+    wanted = None
+    if 0 < keys.count() <= sent_keys:
+        wanted = spark.sparkContext.broadcast(np.sort(keys.toArrow()["key"].to_numpy()))
+    found = documents.mapInArrow(_strings(bits, wanted), "key long, language long, term string")
+    if wanted is None:
+        found = found.join(keys, "key", "left_semi")
+    named = F.struct("language", "term")
+    names = checkpointed(found.groupBy("key").agg(F.min(named).alias("least"), F.max(named).alias("last")))
     whole = F.lit(None).cast("string").alias("own")
     columns = ("group", "n", "n_lang", "first")
     shared = names.where("least < last").select("key")
     if shared.isEmpty():
         return counts.select("key", whole, *columns), names.select("key", whole, "least.term")
-    again = documents.mapInArrow(_strings(bits, True), "key long, group int, term string, n long, docs long").join(shared, "key", "left_semi").join(langs, "group")
-    term = Window.partitionBy("lang_no", "term")
-    sums = again.groupBy("lang_no", "key", "term", "group").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    again = documents.mapInArrow(_strings(bits, wanted, counted=True), "key long, language long, term string, group long, n long, docs long").join(shared, "key", "left_semi")
+    term = Window.partitionBy("language", "term")
+    sums = again.groupBy("language", "key", "term", "group").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     split = checkpointed(
         sums.select("*", F.sum("docs").over(term).alias("held"), F.sum("n").over(term).alias("n_lang"), (F.row_number().over(term.orderBy("group")) == 1).alias("first"))
         .where(F.col("held") >= least)
-        .withColumn("own", F.concat_ws(" ", "lang_no", "term"))
+        .withColumn("own", F.concat_ws(" ", "language", "term"))
     )
     single = counts.join(shared, "key", "left_anti").select("key", whole, *columns)
     return single.union(split.select("key", "own", *columns)), names.where("least = last").select("key", whole, "least.term").union(split.where("first").select("key", "own", "term"))
@@ -229,7 +246,7 @@ def _compare(terms: pa.Table, sources: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(x, f.type) for x, f in zip(columns, _PAIRS, strict=True)], schema=_PAIRS)
 
 
-def source_divergence(documents: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TERMS, bits: int = DIGEST_BITS) -> DataFrame:
+def source_divergence(documents: DataFrame, least: int = LEAST_DOCUMENTS, top: int = TOP_TERMS, bits: int = DIGEST_BITS, sent_keys: int = SENT_KEYS) -> DataFrame:
     """Compare the sources of each language by the terms they use: lang, source, part, item, value and rank.
 
     Part `pair` has every other source of the language with its divergence, summed over all common
@@ -243,13 +260,9 @@ def source_divergence(documents: DataFrame, least: int = LEAST_DOCUMENTS, top: i
     empty table gives an empty result.
     """
     documents = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    # A language's sources are compared in pairs, so there are few enough to be numbered in one task.
-    groups = checkpointed(
-        documents.select("lang", "source").distinct().select(
-            "lang", "source", F.row_number().over(Window.orderBy("lang", "source")).alias("group"), F.dense_rank().over(Window.orderBy("lang")).alias("lang_no")
-        )
-    )
-    counts, names = common_terms(documents.join(groups, ["lang", "source"]).select("lang_no", "group", "text"), groups.select("group", "lang_no"), least, bits)
+    hashed = documents.select(F.xxhash64("lang").alias("language"), F.xxhash64("lang", "source").alias("group"), "text")
+    counts, names = common_terms(hashed, least, bits, sent_keys)
+    groups = checkpointed(documents.select("lang", "source").distinct().withColumn("group", F.xxhash64("lang", "source")))
     counts = counts.join(groups, "group")
     langs = counts.groupBy("lang").agg(F.sum("n").alias("total_lang"), F.count_if("first").alias("terms"))
     totals = counts.groupBy("group").agg(F.sum("n").alias("total"))

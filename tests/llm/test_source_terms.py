@@ -42,11 +42,11 @@ def plain(rows, least, top):
     return found
 
 
-@pytest.mark.parametrize("bits", [64, 5])
-def test_divergence_equals_a_plain_count(table, words, bits):
+@pytest.mark.parametrize(("bits", "sent_keys"), [(64, 1000), (5, 1000), (5, 0)])
+def test_divergence_equals_a_plain_count(table, words, bits, sent_keys):
     rows = [(k, f"{words(30, 'abc')} Été, don't {'X1y ' * (k % 4)}", ("en", "fr", None)[k % 3], f"s{k % 5 if k % 7 else ''}") for k in range(90)]
     rows += [(100, None, "en", "empty"), (101, "", "de", "one"), (102, "12 .", "de", None), (103, f"{words(3000, 'abcd')}", "en", "s1"), (103, "twice abc", "en", "s1"), (103, "twice abc", "en", "s1")]
-    found = [tuple(row) for row in source_divergence(table(rows), least=4, top=6, bits=bits).collect()]
+    found = [tuple(row) for row in source_divergence(table(rows), least=4, top=6, bits=bits, sent_keys=sent_keys).collect()]
     assert len(found) == len(set(found)) and set(found) == plain(rows, 4, 6)
 
 
