@@ -1,27 +1,39 @@
 """A month-partitioned clean table kept current by rewriting touched months.
 
-Each arriving batch of raw lines is first stored in the raw history, in a
-folder of its own named by the micro-batch id, so a replayed batch replaces
-its own folder instead of adding a copy. The service months that the batch's
-kept lines fall in are then recomputed from the whole raw history and replace
-those month partitions of the clean table; other months are not touched.
-Lines of one month always land in the same partition, so a late line only
-causes its own month to be rewritten.
+Each arriving batch of raw lines is first stored in the raw history, by service
+month and micro-batch id, so a replayed batch replaces its own folders instead
+of adding a copy. The months that the batch's kept lines fall in are then
+recomputed from their folders of the raw history alone, and replace those month
+partitions of the clean table. So a batch reads and writes as much as its months
+hold, however long the history is.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from claimlens.functions import null_tokens_to_null, parse_month
 from claimlens.operators.cleaning import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_claims
-from claimlens.operators.common import months_broadcast, work_dir
+from claimlens.operators.common import work_dir
 from claimlens.sources.tables import CLAIM_COLUMNS, RAW_CLAIM_SCHEMA
 from claimlens.streaming.feed import read_claim_stream, run_until_drained
 
 BATCH_COLUMN = "ingest_batch"
+MONTH_COLUMN = "service_month"
+HISTORY_SCHEMA = StructType(
+    [*RAW_CLAIM_SCHEMA.fields, StructField(MONTH_COLUMN, DateType()), StructField(BATCH_COLUMN, LongType())]
+)
+
+
+def history_of_months(spark: SparkSession, raw_dir: str, months: list[dt.date]) -> DataFrame:
+    """Raw lines of ``months``; the other months' folders are not read."""
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(raw_dir)
+    return history.where(F.col(MONTH_COLUMN).isin(months)).select(*CLAIM_COLUMNS)
 
 
 def rewrite_touched_months(
@@ -31,22 +43,22 @@ def rewrite_touched_months(
     """Store one raw batch, then rebuild the clean months it touches."""
     (
         batch.select(*CLAIM_COLUMNS)
+        .withColumn(MONTH_COLUMN, parse_month(null_tokens_to_null(F.col("month_raw"))))
         .withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        .hint("rebalance", MONTH_COLUMN)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(MONTH_COLUMN, BATCH_COLUMN)
         .parquet(raw_dir)
     )
-    touched = clean_claims(batch, rules, aliases).select("month").distinct()
-    touched = touched.checkpoint(eager=True)
-    if touched.isEmpty():
+    # Months only, which the calendar bounds.
+    touched = [row.month for row in clean_claims(batch, rules, aliases).select("month").distinct().collect()]
+    if not touched:
         return
-    history = spark.read.schema(RAW_CLAIM_SCHEMA).parquet(raw_dir).select(*CLAIM_COLUMNS)
-    rebuilt = clean_claims(history, rules, aliases).join(
-        months_broadcast(touched), "month", "left_semi"
-    )
+    rebuilt = clean_claims(history_of_months(spark, raw_dir, touched), rules, aliases)
     (
         rebuilt.select(*CLEAN_COLUMNS)
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

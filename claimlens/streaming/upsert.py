@@ -2,10 +2,14 @@
 
 A streaming aggregation keyed by (month, payer) holds the running totals in
 the checkpointed state store and, in update mode, emits the new totals of the
-keys a batch touched. Each batch appends them under its own number, and readers
-take the latest totals of each key. Nothing that an earlier batch wrote is
-replaced, so a crash at any point loses no rows, and a replayed batch writes the
-same values again.
+keys a batch touched. Each batch writes them to one of a few slots, with its
+number, and readers take the latest totals of each key.
+
+Before the slots are used again, the latest totals of all keys go to one of two
+bases, in turn. The other base and the slots still hold the same totals until
+that write is complete. So a crash at any point loses no rows, a replayed batch
+writes the same values again, and the number of folders stays the same however
+many batches arrive.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from claimlens.functions import neg_part, pos_part, sum0
 from claimlens.operators.cleaning import clean_claims
@@ -22,6 +26,8 @@ from claimlens.operators.common import work_dir
 from claimlens.streaming.feed import read_claim_stream, run_until_drained
 
 SUMMARY_COLUMNS = ("month", "payer", "pos", "neg", "net", "rows", "last_received_at")
+#: Batches between two gatherings of all totals.
+SLOTS = 20
 
 
 def payer_month_totals(clean: DataFrame) -> DataFrame:
@@ -36,18 +42,31 @@ def payer_month_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def append_totals(summary_dir: str, updates: DataFrame, batch_id: int) -> None:
-    """Keep a batch's totals in a folder of their own; a replay replaces only that folder."""
-    updates.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{summary_dir}/batch={batch_id}")
+def write_totals(spark: SparkSession, summary_dir: str, updates: DataFrame, batch_id: int) -> None:
+    """Keep a batch's totals in its slot; after the last slot, gather all totals in a base."""
+    rows = updates.select(*SUMMARY_COLUMNS).withColumn("batch", F.lit(batch_id).cast("long"))
+    rows.write.mode("overwrite").parquet(f"{summary_dir}/part=slot-{batch_id % SLOTS}")
+    if batch_id % SLOTS == SLOTS - 1:
+        base = batch_id // SLOTS % 2
+        # The base written before last is out of date: all it holds is in the other base or in the slots.
+        current = written_totals(spark, summary_dir, rows.schema).where(F.col("part") != f"base-{base}")
+        _latest(current).write.mode("overwrite").parquet(f"{summary_dir}/part=base-{base}")
+
+
+def written_totals(spark: SparkSession, summary_dir: str, schema: StructType) -> DataFrame:
+    """All written totals, with the ``part`` of the table that holds them."""
+    return spark.read.schema(StructType([*schema.fields, StructField("part", StringType())])).parquet(summary_dir)
+
+
+def _latest(totals: DataFrame) -> DataFrame:
+    found = F.max_by(F.struct(*SUMMARY_COLUMNS[2:], "batch"), "batch").alias("latest")
+    return totals.groupBy("month", "payer").agg(found).select("month", "payer", "latest.*")
 
 
 def read_summary(spark: SparkSession, summary_dir: str, schema: StructType) -> DataFrame:
     """The latest totals of every (month, payer)."""
-    batches = spark.read.schema(schema.add("batch", "long")).parquet(summary_dir)
-    latest = batches.groupBy("month", "payer").agg(
-        F.max_by(F.struct(*SUMMARY_COLUMNS[2:]), "batch").alias("latest")
-    )
-    return latest.select("month", "payer", "latest.*")
+    written = StructType([*schema.fields, StructField("batch", LongType())])
+    return _latest(written_totals(spark, summary_dir, written)).select(*SUMMARY_COLUMNS)
 
 
 def payer_month_summary_upsert(
@@ -67,7 +86,7 @@ def payer_month_summary_upsert(
     totals = payer_month_totals(clean_claims(raw, rules, aliases))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        append_totals(summary_dir, batch, batch_id)
+        write_totals(spark, summary_dir, batch, batch_id)
 
     def starter(trigger):
         return (
