@@ -30,6 +30,8 @@ UNIT = 1_000_000_000
 DIGEST_BITS = 64
 #: Counts that a task gathers before it sends them on.
 HELD_COUNTS = 1_000_000
+#: Counts of common terms that one task compares.
+BUCKET_COUNTS = 500_000
 #: Chances of a table of terms and sources that are compared at once.
 CELLS = 1 << 21
 #: Common terms up to which their keys go to every task, 8 bytes each; more are joined.
@@ -263,6 +265,7 @@ def source_divergence(documents: DataFrame, least: int = LEAST_DOCUMENTS, top: i
     hashed = documents.select(F.xxhash64("lang").alias("language"), F.xxhash64("lang", "source").alias("group"), "text")
     counts, names = common_terms(hashed, least, bits, sent_keys)
     groups = checkpointed(documents.select("lang", "source").distinct().withColumn("group", F.xxhash64("lang", "source")))
+    buckets = 1 + counts.count() // BUCKET_COUNTS
     counts = counts.join(groups, "group")
     langs = counts.groupBy("lang").agg(F.sum("n").alias("total_lang"), F.count_if("first").alias("terms"))
     totals = counts.groupBy("group").agg(F.sum("n").alias("total"))
@@ -271,7 +274,6 @@ def source_divergence(documents: DataFrame, least: int = LEAST_DOCUMENTS, top: i
         "lang", "source", "key", "own", _chance("n", "total", "terms").alias("p"), _chance("n_lang", "total_lang", "terms").alias("q")
     )
 
-    buckets = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     number = F.when(F.col("own").isNull(), F.col("key")).otherwise(F.xxhash64("key", "own"))
     terms = chances.select("lang", "source", "p", number.alias("number")).withColumn("bucket", F.pmod("number", F.lit(buckets)).cast("int"))
     absent = F.when(F.col("terms") > 0, _chance(F.lit(0), "total", "terms")).otherwise(1)
