@@ -31,6 +31,35 @@ def rank_all(df: DataFrame, *order: Column) -> DataFrame:
     return ranked.select(*df.columns, F.col("rank").cast("bigint").alias("rank"))
 
 
+def rank_with_running_total(df: DataFrame, key: str, member: str, value: str) -> DataFrame:
+    """Rank the members of each ``key`` by ``value``, the largest first and ties by member.
+
+    Adds ``rank``, ``running`` (the sum down to this rank) and ``total`` (over the key). A key with very
+    many members spans several ranges of rows. Each range is ranked and summed by itself, then moved
+    up by what the key has in the ranges before, so no task holds more than a range.
+    """
+    order = [F.col(value).desc(), F.col(member)]
+    dealt = materialize(df.repartitionByRange(key, *order).withColumn("_cl_range", F.spark_partition_id()))
+    part = ["_cl_range", key]
+    sizes = dealt.groupBy(*part).agg(F.count(F.lit(1)).alias("_cl_rows"), F.sum(value).cast("decimal(38,2)").alias("_cl_sum"))
+    earlier = Window.partitionBy(key).orderBy("_cl_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(
+        *part,
+        F.coalesce(F.sum("_cl_rows").over(earlier), F.lit(0)).alias("_cl_rank"),
+        F.coalesce(F.sum("_cl_sum").over(earlier), F.lit(0)).alias("_cl_running"),
+        F.sum("_cl_sum").over(Window.partitionBy(key)).alias("total"),
+    )
+    own = Window.partitionBy(*part).orderBy(*order)
+    so_far = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = dealt.withColumn("rank", F.row_number().over(own)).withColumn("running", F.sum(value).over(so_far))
+    return ranked.join(before, part).select(
+        *df.columns,
+        (F.col("rank") + F.col("_cl_rank")).cast("bigint").alias("rank"),
+        (F.col("running") + F.col("_cl_running")).alias("running"),
+        "total",
+    )
+
+
 def rank_members(
     totals: DataFrame, member: str, total: str = "total", partition: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -57,6 +57,44 @@ def settling_effect(settled: DataFrame) -> DataFrame:
     )
 
 
+def _utc_day(time: Column) -> Column:
+    return F.to_date(F.to_utc_timestamp(time, F.current_timezone()))
+
+
+def match_reversals(settled: DataFrame) -> DataFrame:
+    """Each reversal of :func:`settle_claims` with the payment that it takes back.
+
+    Within a claim line, the n-th reversal of an amount takes back the n-th
+    payment of the opposite amount, so no payment is used twice. ``status`` is
+    ``matched``, ``other_amount`` (the line has only other payments) or
+    ``no_payment``. ``days`` runs from the payment's arrival to the reversal's,
+    in UTC. All steps work within a claim line, where the settled rows already are.
+    """
+    amount = F.col("paid_amount")
+    line = ["claim_id", "line_no"]
+    order = Window.partitionBy(*line, "paid_amount").orderBy("received_at", "booked_month", "payer")
+    pair = Window.partitionBy(*line, F.abs(amount), "_cl_turn")
+    payment = F.when(amount > 0, F.struct("booked_month", "received_at"))
+    placed = (
+        settled.where(amount != 0)
+        .withColumn("_cl_turn", F.row_number().over(order))
+        .withColumn("_cl_payment", F.max(payment).over(pair))
+        .withColumn("_cl_paid", F.max(amount > 0).over(Window.partitionBy(*line)))
+    )
+    status = F.when(F.col("_cl_payment").isNotNull(), "matched").when(F.col("_cl_paid"), "other_amount").otherwise("no_payment")
+    return placed.where(amount < 0).select(
+        *line,
+        "payer",
+        F.col("booked_month").alias("month"),
+        "paid_amount",
+        "received_at",
+        status.alias("status"),
+        F.col("_cl_payment.booked_month").alias("payment_month"),
+        F.col("_cl_payment.received_at").alias("payment_received_at"),
+        F.date_diff(_utc_day(F.col("received_at")), _utc_day(F.col("_cl_payment.received_at"))).cast("bigint").alias("days"),
+    )
+
+
 def _month_number(date: Column) -> Column:
     return F.year(date) * 12 + F.month(date)
 

@@ -22,6 +22,11 @@ def settled_claims(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return settled
 
 
+def reversal_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reversal with the payment it takes back, and how many days later it came."""
+    return settling.match_reversals(settling.settle_claims(load_clean(spark, data_dir)))
+
+
 def claims_completion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each month will come to once its late lines have arrived.
 

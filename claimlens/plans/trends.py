@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.operators import trends
+from claimlens.operators.common import materialize
+from claimlens.operators.forecast import forecast_net
 from claimlens.operators.mix import select_payers
 from claimlens.operators.panel import (
     dense_panel,
+    drop_latest_month,
     hhi_by_month,
     monthly_totals,
     pivot_wide,
@@ -52,6 +55,12 @@ def monthly_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.payer_panel(load_clean(spark, data_dir))
 
 
+def net_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payer's net in the next three months with a range, and past forecasts beside what came."""
+    panel = trends.payer_panel(load_clean(spark, data_dir))
+    return forecast_net(materialize(drop_latest_month(panel)))
+
+
 def payer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payer's monthly net and share of the month."""
     return trends.payer_shares(trends.payer_panel(load_clean(spark, data_dir)))

@@ -1,8 +1,8 @@
 """Parquet tables of a claims data folder.
 
 A data folder holds one Parquet table per name: ``claim_payments`` (the raw
-feed, every business field as text), ``category_rules``, ``specialty_aliases``
-and ``payer_watch``. Readers select columns by name so extra columns in the
+feed, every business field as text), ``category_rules``, ``specialty_aliases``,
+``payer_watch``, ``claim_members`` and ``member_coverage``. Readers select columns by name so extra columns in the
 files never shift the binding.
 """
 
@@ -98,3 +98,13 @@ def read_specialty_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_payer_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payers to score for drop risk."""
     return read_table(spark, data_dir, "payer_watch").select("payer", "added_on")
+
+
+def read_claim_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The insured member and the day of service of each claim."""
+    return read_table(spark, data_dir, "claim_members").select("claim_id", "member_id", "service_date")
+
+
+def read_member_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans in which a payer covered a member."""
+    return read_table(spark, data_dir, "member_coverage").select("member_id", "payer", "covered_from", "covered_to")

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("claim_payments", "category_rules", "specialty_aliases", "payer_watch")
+TABLES = ("claim_payments", "category_rules", "specialty_aliases", "payer_watch", "claim_members", "member_coverage")
 
 
 def data_root() -> str:

@@ -7,10 +7,10 @@ import os
 import pytest
 
 import support
-from claimlens.plans import compare, mix, quality, reference_sql, risk, settling, trends
+from claimlens.plans import compare, members, mix, quality, reference_sql, risk, settling, trends
 
 JOBS = {}
-for module in (quality, trends, compare, mix, risk, settling):
+for module in (quality, trends, compare, members, mix, risk, settling):
     for name in dir(module):
         if not name.startswith("_") and callable(getattr(module, name)):
             JOBS.setdefault(name, getattr(module, name))
