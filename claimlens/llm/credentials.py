@@ -7,6 +7,8 @@ span is labelled by that frequency.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,29 @@ PATTERNS = (
 )
 #: A value that this many owners hold is a copied example.
 COPIED_OWNERS = 3
+#: Matches whose lengths are added up at once.
+BLOCK_MATCHES = 256
 
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often `use` reads it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _sums_before(sizes: Column, use: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """`use` of a function that gives the sum of the first i sizes.
+
+    The sums of whole blocks are known, so each call adds up less than a block.
+    """
+    total = lambda part: F.aggregate(part, F.lit(0), lambda at, x: at + x)
+    block = lambda i: F.floor(i / BLOCK_MATCHES).cast("int")
+    blocks = F.transform(F.sequence(F.lit(0), block(F.size(sizes))), lambda b: total(F.slice(sizes, b * BLOCK_MATCHES + 1, F.lit(BLOCK_MATCHES))))
+    starts = _with(blocks, lambda sums: F.transform(sums, lambda _, b: total(F.slice(sums, F.lit(1), b))))
+    return _with(starts, lambda known: use(lambda i: F.get(known, block(i)) + total(F.slice(sizes, block(i) * BLOCK_MATCHES + 1, i % BLOCK_MATCHES))))
+
+
 def _spans_of(text: Column, rank: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Spans of one kind. The gaps between matches and the matches' lengths add up to their places."""
     found = F.arrays_zip(
@@ -32,16 +53,18 @@ def _spans_of(text: Column, rank: int, kind: str, pattern: str, group: int, leas
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
 
-    def placed(x: Column, i: Column) -> Column:
-        before = F.aggregate(F.slice(found, F.lit(1), i), F.lit(0), lambda at, y: at + y["gap"] + y["length"])
-        return F.struct((before + x["gap"]).alias("start"), x["length"].alias("length"), x["value"].alias("value"))
+    def placed(matches: Column) -> Column:
+        def span(before: Callable[[Column], Column]) -> Column:
+            return F.transform(matches, lambda x, i: F.struct((before(i) + x["gap"]).alias("start"), x["length"].alias("length"), x["value"].alias("value")))
+
+        return _with(F.transform(matches, lambda x: x["gap"] + F.coalesce(x["length"], F.lit(0))), lambda sizes: _sums_before(sizes, span))
 
     def labelled(x: Column) -> Column:
         return F.struct(
             x["start"].alias("start"), F.lit(rank).alias("rank"), (x["start"] + x["length"]).alias("end"), F.lit(kind).alias("kind"), F.sha2(x["value"], 256).alias("value")
         )
 
-    spans = F.transform(F.filter(F.transform(found, placed), lambda x: F.char_length(x["value"]) >= least), labelled)
+    spans = F.transform(F.filter(_with(found, placed), lambda x: F.char_length(x["value"]) >= least), labelled)
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(_SPAN))
 
 
