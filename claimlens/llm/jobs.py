@@ -25,9 +25,18 @@ from claimlens.llm.toxicity import score_toxicity, train_toxicity
 TOXIC_SCORE = 0.3
 #: Session setting with the key of the pseudonyms.
 KEY_SETTING = "spark.claimlens.pseudonymKey"
+#: Spark's setting for the most bytes of an Arrow batch, and what it is where the session doesn't say.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table of the folder.
+
+    Where the session leaves the size of Arrow batches open, it is set to BATCH_BYTES. Spark would
+    otherwise hand 10,000 texts to a Python worker at once, however long they are.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 

@@ -10,8 +10,9 @@ document with the smallest id that holds it. The work runs in three steps:
 3. Each shard compiles an Aho-Corasick automaton from its passages and streams all its documents
    through it. Hits are extended word by word, so only real repeats are removed.
 
-Hashes are sent packed, a few bytes for each phrase, and no step sees more than one bucket or shard
-at a time. Both are multiples of `spark.sql.shuffle.partitions`, which sets their size.
+Hashes are compared in all 64 bits, and no step sees more than one bucket or shard at a time. Both
+grow with `spark.sql.shuffle.partitions`, which sets their size. A phrase that very many documents
+hold is thinned out before it is sent: each shard needs it only once.
 """
 
 from __future__ import annotations
@@ -32,8 +33,12 @@ from claimlens.llm.words import hashed_words, row_shingles
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PHRASE_WORDS = 13
-#: Bytes of a phrase hash that are sent, besides those that the bucket implies.
-_SENT = 5
+#: Bytes of a phrase hash that are sent; the bucket has the leading byte.
+_SENT = 7
+#: Phrases that are sorted into buckets at once.
+SENT_PHRASES = 1 << 21
+#: Leading bits of a hash by which common phrases are noticed, and how many phrases more than usual share them then.
+_SLOT_BITS, _COMMON = 20, 64
 
 
 def _pack(hashes: np.ndarray) -> bytes:
@@ -59,16 +64,6 @@ def _widen(blob: bytes) -> np.ndarray:
     return np.cumsum(np.concatenate([np.frombuffer(blob, "<i8", 1, 1), rest]))
 
 
-def _order(hashes: np.ndarray) -> np.ndarray:
-    """The order that sorts phrase hashes. Most often each fits one integer beside its place, which sorts fastest."""
-    spare = 64 - 8 * _SENT
-    if len(hashes) >> spare:
-        return np.argsort(hashes)
-    places = (hashes << np.uint64(spare)) | np.arange(len(hashes), dtype=np.uint64)
-    places.sort()
-    return (places & np.uint64((1 << spare) - 1)).astype(np.int64)
-
-
 def _groups(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
     """Each key of a sorted array with its slice."""
     if len(keys):
@@ -77,26 +72,53 @@ def _groups(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
             yield int(keys[a]), slice(a, b)
 
 
-def _phrase_buckets(size: int, buckets: int):
-    """Send each batch's phrase hashes to their buckets, each with its document."""
+def _needed(hashes: np.ndarray, docs: np.ndarray, shards: int) -> np.ndarray:
+    """Which occurrences tell all about their phrase: its first document, and whether each shard has a later one.
+
+    Of a common phrase these are the smallest document of all and the largest of each shard. Other
+    phrases stay whole.
+    """
+    slots = (hashes >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
+    at = np.flatnonzero((np.bincount(slots) > _COMMON + 4 * (len(slots) >> _SLOT_BITS))[slots]) if len(slots) else slots
+    needed = np.ones(len(hashes), bool)
+    if len(at):
+        needed[at] = False
+        shard = docs[at] % shards
+        order = np.lexsort((docs[at], shard, hashes[at]))
+        phrase, shard = hashes[at][order], shard[order]
+        needed[at[order[np.append((phrase[1:] != phrase[:-1]) | (shard[1:] != shard[:-1]), True)]]] = True
+        order = np.lexsort((docs[at], hashes[at]))
+        phrase = hashes[at][order]
+        needed[at[order[np.append(True, phrase[1:] != phrase[:-1])]]] = True
+    return needed
+
+
+def _phrase_buckets(size: int, bucket_bits: int, shards: int):
+    """Send phrase hashes to their buckets, each with its document."""
+
+    def rows(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, docs = (np.concatenate(x) for x in zip(*found, strict=True))
+        needed = _needed(hashes, docs, shards)
+        hashes, docs = hashes[needed], docs[needed]
+        bucket = (hashes >> np.uint64(64 - bucket_bits)).astype(np.uint16 if bucket_bits <= 16 else np.int32)
+        order = np.argsort(bucket, kind="stable")
+        hashes, docs = hashes[order], docs[order]
+        sent = [(key, _pack(hashes[part]), _narrow(docs[part])) for key, part in _groups(bucket[order])]
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*sent, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)], ["bucket", "phrases", "docs"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, waiting = [], 0
         for batch in batches:
-            ids, found = batch.column("doc_id").to_numpy(zero_copy_only=False), []
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             for words in hashed_words(batch.column("text")):
-                hashes, rows, _ = row_shingles(words, size)
-                found.append((hashes, ids[words.first_row + rows]))
-            hashes, docs = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.uint64), ids)
-            bucket = ((hashes >> np.uint64(8 * _SENT)) % np.uint64(buckets)).astype(np.uint16 if buckets < 1 << 16 else np.int32)
-            order = np.argsort(bucket, kind="stable")
-            hashes, docs, rows = hashes[order], docs[order].astype(np.int64), []
-            for key, part in _groups(bucket[order]):
-                rows.append((key, _pack(hashes[part]), _narrow(docs[part])))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
-                    ["bucket", "phrases", "docs"],
-                )
+                hashes, row, _ = row_shingles(words, size)
+                found.append((hashes, ids[words.first_row + row]))
+                waiting += len(hashes)
+                if waiting >= SENT_PHRASES:
+                    yield rows(found)
+                    found, waiting = [], 0
+        if waiting:
+            yield rows(found)
 
     return send
 
@@ -110,7 +132,7 @@ def _recurring(shards: int):
     def find(table: pa.Table) -> pa.Table:
         hashes = np.concatenate([_unpack(x) for x in table["phrases"].to_pylist()])
         docs = np.concatenate([_widen(x) for x in table["docs"].to_pylist()])
-        order = _order(hashes)
+        order = np.argsort(hashes)
         hashes = hashes[order]
         same = hashes[1:] == hashes[:-1]
         again = np.concatenate([same, [False]]) | np.concatenate([[False], same])
@@ -119,7 +141,8 @@ def _recurring(shards: int):
         owners = np.minimum.reduceat(docs, np.flatnonzero(first))[np.cumsum(first) - 1] if len(docs) else docs
         later = docs > owners
         hashes, owners, targets = hashes[later], owners[later], docs[later] % shards
-        _, once = np.unique((hashes << np.uint64(64 - 8 * _SENT)) | targets.astype(np.uint64), return_index=True)
+        once = np.lexsort((targets, hashes))
+        once = once[np.append(True, (np.diff(hashes[once]) != 0) | (np.diff(targets[once]) != 0))[: len(once)]]
         once = once[np.lexsort((owners[once], owners[once] % shards))]
         hashes, owners, targets = hashes[once], owners[once], targets[once]
         rows = [(key, _narrow(owners[part]), _pack(hashes[part]), _narrow(targets[part])) for key, part in _groups(owners % shards)]
@@ -250,10 +273,10 @@ def remove_repeated_phrases(documents: DataFrame, size: int = PHRASE_WORDS, with
     place in the order. An empty table gives an empty result.
     """
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets, shards = 4 * partitions, 2 * partitions
+    bucket_bits, shards = max(8, (4 * partitions - 1).bit_length()), 2 * partitions
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
     requests = (
-        texts.mapInArrow(_phrase_buckets(size, buckets), "bucket int, phrases binary, docs binary")
+        texts.mapInArrow(_phrase_buckets(size, bucket_bits, shards), "bucket int, phrases binary, docs binary")
         .groupBy("bucket")
         .applyInArrow(_recurring(shards), "shard int, owners binary, phrases binary, targets binary")
     )

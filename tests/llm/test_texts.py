@@ -10,6 +10,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -17,7 +18,7 @@ from claimlens.llm.decontamination import benchmark_overlaps
 from claimlens.llm.jobs import packed_sequences
 from claimlens.llm.near_duplicates import near_duplicates
 from claimlens.llm.packing import PackingPlan, pack_pieces, tokenised_pieces
-from claimlens.llm.repeated_phrases import remove_repeated_phrases
+from claimlens.llm.repeated_phrases import _needed, remove_repeated_phrases
 
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -155,3 +156,27 @@ def test_empty_tables_give_empty_results(spark, table):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     for result in (remove_repeated_phrases(empty), near_duplicates(empty), benchmark_overlaps(empty, items), pack_pieces(tokenised_pieces(empty, file))):
         assert result.count() == 0
+
+
+def test_common_phrases_are_thinned_without_loss():
+    """Each phrase keeps its first document and, for each shard, whether a later document holds it."""
+    pick = np.random.default_rng(5)
+    common = pick.integers(0, 1 << 64, 5, dtype=np.uint64)
+    hashes = np.concatenate([pick.choice(common, 4000), pick.integers(0, 1 << 64, 1000, dtype=np.uint64)])
+    docs = pick.integers(-50, 3000, len(hashes))
+
+    def facts(hashes, docs):
+        first = {}
+        for phrase, doc in zip(hashes.tolist(), docs.tolist(), strict=True):
+            first[phrase] = min(first.get(phrase, doc), doc)
+        return first, {(phrase, doc % 16) for phrase, doc in zip(hashes.tolist(), docs.tolist(), strict=True) if doc > first[phrase]}
+
+    needed = _needed(hashes, docs, 16)
+    assert needed[4000:].all() and needed[:4000].sum() <= 5 * 17
+    assert facts(hashes[needed], docs[needed]) == facts(hashes, docs)
+
+
+def test_passage_of_very_many_documents_stays_in_the_first_only(table, words):
+    shared = words(13)
+    texts = [(k, f"before{k} {shared} after{k}") for k in range(300)]
+    assert {row.doc_id: row.n_removed for row in remove_repeated_phrases(table(texts)).collect()} == {k: 13 * (k > 0) for k in range(300)}
