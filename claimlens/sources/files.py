@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 from collections import defaultdict
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -49,12 +51,43 @@ BINARY_FILE_SCHEMA = StructType(
         StructField("content", BinaryType()),
     ]
 )
-FILE_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "mode": "PERMISSIVE"}
+FILE_OPTIONS = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+SCHEME = re.compile(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?")
 
 
 def file_header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Column names in the header row of one delivered file."""
-    return tuple(spark.read.options(**FILE_OPTIONS).csv(path).columns)
+    return tuple(spark.read.options(**FILE_OPTIONS, multiLine=True).csv(path).columns)
+
+
+def file_layouts(spark: SparkSession, paths: list[str]) -> dict[str, tuple[tuple[str, ...], bool]]:
+    """Header of each file, and whether its records may hold line breaks.
+
+    One pass over all files finds their first lines and looks for lines with an
+    odd number of quotes, as only those begin or end a value with a line break.
+    Files without any can be split at line ends. Each different first line is
+    then parsed once. First lines that are blank or go on are parsed file by file.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        "value",
+        (quotes % 2 == 1).alias("open"),
+    )
+    starts = {
+        SCHEME.sub("", unquote(row["path"])): (row["first"], row["breaks"])
+        for row in lines.groupBy("path").agg(F.min_by("value", "place").alias("first"), F.max("open").alias("breaks")).collect()
+    }
+    headers: dict[str, tuple[str, ...]] = {}
+    layouts = {}
+    for path in paths:
+        first, breaks = starts.get(SCHEME.sub("", path), ("", True))
+        key = path if not first.strip() or first.count('"') % 2 else f"\n{first}"
+        if key not in headers:
+            headers[key] = file_header(spark, path)
+        layouts[path] = headers[key], breaks
+    return layouts
 
 
 def read_claim_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame | None, list]:
@@ -62,17 +95,17 @@ def read_claim_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame |
 
     Returns (rows, rejected) where rejected lists (path, missing columns).
     """
-    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for path in paths:
-        groups[file_header(spark, path)].append(path)
+    groups: dict[tuple[tuple[str, ...], bool], list[str]] = defaultdict(list)
+    for path, layout in file_layouts(spark, paths).items():
+        groups[layout].append(path)
     frames, rejected = [], []
-    for header, members in groups.items():
+    for (header, breaks), members in groups.items():
         missing = [c for c in REQUIRED_COLUMNS if c not in header]
         if missing:
             rejected.extend((p, ",".join(missing)) for p in members)
             continue
         schema = StructType([StructField(c, StringType()) for c in header])
-        df = spark.read.options(**FILE_OPTIONS).schema(schema).csv(members)
+        df = spark.read.options(**FILE_OPTIONS, multiLine=breaks).schema(schema).csv(members)
         extra = [c for c in header if c not in REQUIRED_COLUMNS]
         typed = [
             (F.col(c).try_cast(TYPED_COLUMNS[c]) if c in TYPED_COLUMNS
