@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from claimlens.llm.set_search import find_links
-from claimlens.llm.shingle_join import segment_keys, shingle_components
+from claimlens.llm.shingle_join import _from_planes, _likely, _planes, segment_keys, shingle_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -83,3 +83,12 @@ def test_marked_sets_search_all_others():
 
 def test_an_empty_table_has_no_components(table):
     assert shingle_components(table([])).count() == 0
+
+
+def test_keys_are_sent_short_and_few_other_texts_are_read_again(spark):
+    keys = np.array([5, 1 << 39, 7], np.uint64)
+    assert len(_planes(keys, 5)) == 15 and _from_planes(_planes(keys, 5), 5).tolist() == keys.tolist()
+    rows = spark.range(-500, 20_000).withColumnRenamed("id", "doc_id")
+    wanted = {row.doc_id for row in rows.where("doc_id % 100 = 0").collect()}
+    kept = [row.doc_id for row in _likely(rows, rows.where("doc_id % 100 = 0")).collect()]
+    assert wanted <= set(kept) and len(kept) < len(wanted) + 20
