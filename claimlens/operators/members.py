@@ -77,19 +77,24 @@ def covered_members(coverage: DataFrame, months: DataFrame) -> DataFrame:
     return counted.where("asked AND members > 0").select("month", "payer", "members")
 
 
+def member_days(clean: DataFrame, claim_members: DataFrame) -> DataFrame:
+    """Net of each member's day of service by month and payer, and whether any amount was positive.
+
+    Claim lines meet their member before they are summed: a sum by claim would hardly have fewer
+    rows, and a task would hold it in memory beside the join's own rows.
+    """
+    lines = clean.select("claim_id", "month", payer_key(), "paid_amount").join(claim_members, "claim_id", "left")
+    paid = F.coalesce(F.max(F.col("paid_amount") > 0), F.lit(False))
+    return lines.groupBy("month", "payer", "member_id", "service_date").agg(sum0(F.col("paid_amount")).alias("net"), paid.alias("paid"))
+
+
 def utilisation(clean: DataFrame, claim_members: DataFrame, coverage: DataFrame) -> DataFrame:
     """Members, visits and net per month and payer, without the latest month, which is incomplete.
 
     A visit is a member's day of service with a positive amount. Claims are first summed by member and
     day, which counts each visit once without holding a payer's visits in one task.
     """
-    claims = (
-        clean.select("claim_id", "month", payer_key(), "paid_amount")
-        .repartition("claim_id")
-        .groupBy("claim_id", "month", "payer")
-        .agg(sum0(F.col("paid_amount")).alias("net"), F.coalesce(F.max(F.col("paid_amount") > 0), F.lit(False)).alias("paid"))
-    )
-    days = claims.join(claim_members, "claim_id", "left").groupBy("month", "payer", "member_id", "service_date").agg(sum0(F.col("net")).alias("net"), F.max("paid").alias("paid"))
+    days = member_days(clean, claim_members)
     visit = F.col("paid") & F.col("member_id").isNotNull() & F.col("service_date").isNotNull()
     use = drop_latest_month(materialize(days.groupBy("month", "payer").agg(F.count_if(visit).alias("visits"), sum0(F.col("net")).cast(SUM_TYPE).alias("net"))))
     joined = use.join(covered_members(coverage, observed_months(use)), ["month", "payer"], "full")
