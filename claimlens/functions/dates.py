@@ -21,7 +21,8 @@ def parse_month(raw: Column) -> Column:
     text = strip_ws(raw)
     year = F.substring(text, 1, 4).try_cast("int")
     month = F.substring(text, 5, 2).try_cast("int")
-    valid = year.between(1, 9999) & month.between(1, 12)
+    # Four characters hold no year after 9999.
+    valid = (year >= 1) & month.isin(*range(1, 13))
     return F.when(valid, F.make_date(year, month, F.lit(1)))
 
 

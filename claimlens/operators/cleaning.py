@@ -97,24 +97,20 @@ def tag_claims(raw: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def fill_name(c: Column, fill_unknown: bool = True) -> Column:
-    """Strip a category or payer; fill missing values as configured.
+def fill_stripped(stripped: Column, fill_unknown: bool = True) -> Column:
+    """Fill missing values of stripped text as configured.
 
     With ``fill_unknown`` null, empty and ``nan`` become ``Unknown``. Without
     it a null becomes the text ``nan`` and a blank value the empty string.
     """
-    stripped = strip_ws(c)
     if fill_unknown:
         return blank_to_unknown(stripped, UNKNOWN)
     return F.coalesce(stripped, F.lit("nan"))
 
 
-def specialty_text(c: Column, fill_unknown: bool = True) -> Column:
-    """Stripped specialty text that enters alias lookup and title casing."""
-    stripped = strip_ws(c)
-    if fill_unknown:
-        return blank_to_unknown(stripped, UNKNOWN)
-    return F.coalesce(stripped, F.lit("nan"))
+def fill_name(c: Column, fill_unknown: bool = True) -> Column:
+    """Strip a category or payer and fill missing values as configured."""
+    return fill_stripped(strip_ws(c), fill_unknown)
 
 
 def with_specialty(
@@ -129,8 +125,8 @@ def with_specialty(
     lookup = aliases.select(
         F.col("alias").alias("_cl_alias"), F.col("specialty").alias("_cl_alias_to")
     )
-    text = specialty_text(null_tokens_to_null(F.col(raw_col)), fill_unknown)
-    df = df.withColumn("_cl_sp", text)
+    df = df.withColumn("_cl_text", strip_ws(null_tokens_to_null(F.col(raw_col))))
+    df = df.withColumn("_cl_sp", fill_stripped(F.col("_cl_text"), fill_unknown))
     # Empty text is never aliased: it already means Unknown.
     df = df.join(
         lookup,
@@ -145,7 +141,7 @@ def with_specialty(
     df = df.withColumn(out_col, normalised)
     if aliased_col:
         df = df.withColumn(aliased_col, F.col("_cl_alias_to").isNotNull())
-    return df.drop("_cl_sp", "_cl_alias", "_cl_alias_to")
+    return df.drop("_cl_text", "_cl_sp", "_cl_alias", "_cl_alias_to")
 
 
 def clean_claims(
@@ -162,13 +158,17 @@ def clean_claims(
         F.col("_cl_month").isNotNull() & ~F.col("_cl_excluded")
     )
     tagged = with_specialty(tagged, "claim_specialty", aliases, "_cl_specialty", fill_unknown)
+    # Columns of their own, so that each text is stripped once.
+    tagged = tagged.withColumns(
+        {"_cl_category": strip_ws(F.col("_cl_category")), "_cl_payer": strip_ws(null_tokens_to_null(F.col("payer")))}
+    )
     return tagged.select(
         "claim_id",
         "line_no",
         F.col("_cl_month").alias("month"),
-        fill_name(F.col("_cl_category"), fill_unknown).alias("service_category"),
+        fill_stripped(F.col("_cl_category"), fill_unknown).alias("service_category"),
         F.col("_cl_specialty").alias("claim_specialty"),
-        fill_name(null_tokens_to_null(F.col("payer")), fill_unknown).alias("payer"),
+        fill_stripped(F.col("_cl_payer"), fill_unknown).alias("payer"),
         coerce_amount(null_tokens_to_null(F.col("paid_raw"))).alias("paid_amount"),
         "received_at",
         "source_file",
