@@ -10,9 +10,9 @@ document with the smallest id that holds it. The work runs in three steps:
 3. Each shard compiles an Aho-Corasick automaton from its passages and streams all its documents
    through it. Hits are extended word by word, so only real repeats are removed.
 
-Hashes are compared in all 64 bits, and no step sees more than one bucket or shard at a time. Both
-grow with `spark.sql.shuffle.partitions`, which sets their size. A phrase that very many documents
-hold is thinned out before it is sent: each shard needs it only once.
+Hashes are compared in all 64 bits, and no step sees more than one bucket or shard at a time. Their
+numbers follow the amount of text, so that each holds a bounded share of it. A phrase that very many
+documents hold is thinned out before it is sent: each shard needs it only once.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PHRASE_WORDS = 13
 #: Bytes of a phrase hash that are sent; the bucket has the leading byte.
 _SENT = 7
+#: Text whose phrases meet in one bucket, and text of one shard, in bytes on average.
+BUCKET_BYTES, SHARD_BYTES = 1 << 23, 1 << 22
+#: Fewest leading bits of a hash that tell its bucket, and fewest shards.
+_LEAST_BITS, _LEAST_SHARDS = 8, 8
 #: Phrases that are sorted into buckets at once.
 SENT_PHRASES = 1 << 21
 #: Leading bits of a hash by which common phrases are noticed, and how many phrases more than usual share them then.
@@ -262,6 +266,22 @@ def _without_repeats(size: int, with_text: bool):
     return remove
 
 
+def text_divisions(texts: DataFrame) -> tuple[int, int]:
+    """Bits of a hash that tell its bucket, and the number of shards, for this much text.
+
+    Each bucket writes a row to each shard that it has something for, so neither number may follow
+    the session's shuffle partitions: many of them would mean many more rows than documents.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(_LEAST_BITS, (size // BUCKET_BYTES).bit_length()), max(_LEAST_SHARDS, -(-size // SHARD_BYTES))
+
+
+def requested_phrases(texts: DataFrame, size: int, bucket_bits: int, shards: int) -> DataFrame:
+    """The phrases of several documents, packed for the shard of their owner, with the shards that repeat them."""
+    sent = texts.mapInArrow(_phrase_buckets(size, bucket_bits, shards), "bucket int, phrases binary, docs binary")
+    return sent.groupBy("bucket").applyInArrow(_recurring(shards), "shard int, owners binary, phrases binary, targets binary")
+
+
 def remove_repeated_phrases(documents: DataFrame, size: int = PHRASE_WORDS, with_text: bool = True) -> DataFrame:
     """Remove each word in a phrase of `size` words that also begins in a document with a smaller id.
 
@@ -272,14 +292,9 @@ def remove_repeated_phrases(documents: DataFrame, size: int = PHRASE_WORDS, with
     each other's words, and each gives a row. Rows without a doc_id are left out, as they have no
     place in the order. An empty table gives an empty result.
     """
-    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket_bits, shards = max(8, (4 * partitions - 1).bit_length()), 2 * partitions
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id IS NOT NULL")
-    requests = (
-        texts.mapInArrow(_phrase_buckets(size, bucket_bits, shards), "bucket int, phrases binary, docs binary")
-        .groupBy("bucket")
-        .applyInArrow(_recurring(shards), "shard int, owners binary, phrases binary, targets binary")
-    )
+    bucket_bits, shards = text_divisions(texts)
+    requests = requested_phrases(texts, size, bucket_bits, shards)
     sharded = texts.withColumn("shard", F.pmod("doc_id", F.lit(shards)).cast("int")).groupBy("shard")
     passages = sharded.cogroup(requests.groupBy("shard")).applyInArrow(_passages(size), "shard int, owner long, passage string")
     return sharded.cogroup(passages.groupBy("shard")).applyInArrow(

@@ -18,7 +18,7 @@ from claimlens.llm.decontamination import benchmark_overlaps
 from claimlens.llm.jobs import packed_sequences
 from claimlens.llm.near_duplicates import near_duplicates
 from claimlens.llm.packing import PackingPlan, pack_pieces, tokenised_pieces
-from claimlens.llm.repeated_phrases import _needed, remove_repeated_phrases
+from claimlens.llm.repeated_phrases import _needed, remove_repeated_phrases, requested_phrases, text_divisions
 
 SPLIT = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -180,3 +180,16 @@ def test_passage_of_very_many_documents_stays_in_the_first_only(table, words):
     shared = words(13)
     texts = [(k, f"before{k} {shared} after{k}") for k in range(300)]
     assert {row.doc_id: row.n_removed for row in remove_repeated_phrases(table(texts)).collect()} == {k: 13 * (k > 0) for k in range(300)}
+
+
+def test_rows_between_buckets_and_shards_do_not_follow_the_partitions(spark, table, words):
+    shared = words(400)
+    texts = table([(k, f"{shared} {k}") for k in range(200)]).select("doc_id", "text")
+    partitions, rows = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for number in ("8", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", number)
+            rows.append(requested_phrases(texts, 13, *text_divisions(texts)).count())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert rows[0] == rows[1] <= 400
