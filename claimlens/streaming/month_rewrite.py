@@ -31,9 +31,13 @@ HISTORY_SCHEMA = StructType(
 
 
 def history_of_months(spark: SparkSession, raw_dir: str, months: list[dt.date]) -> DataFrame:
-    """Raw lines of ``months``; the other months' folders are not read."""
+    """Raw lines of ``months``; the other months' folders are not read.
+
+    A month's files differ widely in size, so its lines are dealt anew to tasks
+    of even size, which then clean and write them.
+    """
     history = spark.read.schema(HISTORY_SCHEMA).parquet(raw_dir)
-    return history.where(F.col(MONTH_COLUMN).isin(months)).select(*CLAIM_COLUMNS)
+    return history.where(F.col(MONTH_COLUMN).isin(months)).hint("rebalance", MONTH_COLUMN).select(*CLAIM_COLUMNS)
 
 
 def rewrite_touched_months(
@@ -58,7 +62,6 @@ def rewrite_touched_months(
     rebuilt = clean_claims(history_of_months(spark, raw_dir, touched), rules, aliases)
     (
         rebuilt.select(*CLEAN_COLUMNS)
-        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

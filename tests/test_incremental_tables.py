@@ -49,3 +49,12 @@ def test_rewriting_a_month_reads_that_month_only(spark, tmp_path):
     assert len(february.inputFiles()) >= 2 and february.count() == 2
     plan = february._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "service_month" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_lines_of_a_month_are_dealt_to_even_tasks_before_they_are_cleaned(spark, tmp_path):
+    folder = str(tmp_path / "raw")
+    # A claim line made up for this test.
+    line = (1, 1, "202301", "A", "B", "P", "1.00", dt.datetime(2023, 5, 1), "f", dt.date(2023, 1, 1), 0)
+    spark.createDataFrame([line], month_rewrite.HISTORY_SCHEMA).write.partitionBy("service_month", "ingest_batch").parquet(folder)
+    plan = month_rewrite.history_of_months(spark, folder, [dt.date(2023, 1, 1)])._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
