@@ -4,8 +4,8 @@ One is a byte-level tokenizer with character offsets (A), the other a piece toke
 spans (B). Both are read from the vocabulary files of their libraries. Where the tokens of both end
 at the same byte, a group of tokens ends, and its last two tokens are linked.
 
-The libraries' offsets are coarse cuts: tokens within a character of several bytes all carry the
-span of the whole character, and so do byte tokens. There the tokens' own bytes tell where each ends.
+Tokens that spell a text end where their own bytes do. The libraries' offsets are coarser: tokens within
+a character of several bytes all carry the span of the whole character.
 
 Neither vocabulary has a token that goes on from a word into a space. So a text is cut at such
 spaces, and each worker tokenises and aligns a stretch once, however often it occurs.
@@ -14,10 +14,9 @@ spaces, and each worker tokenises and aligns a stretch once, however often it oc
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate
+from itertools import chain, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -58,6 +57,12 @@ def byte_ends(spans: list[tuple[int, int]], tokens: list[bytes]) -> list[int]:
     return ends
 
 
+def _written_numbers(count: int) -> np.ndarray:
+    """The digits of each number below `count` in a row of bytes, after zeros, with room for one more byte."""
+    width = len(str(count))
+    return np.frombuffer(b"".join(str(k).encode().rjust(width, b"\0") + b"\0" for k in range(count)), np.uint8).reshape(count, width + 1)
+
+
 class TokenAligner:
     """Aligns the tokens of a tokenizers file (A) and a sentencepiece model (B)."""
 
@@ -72,34 +77,50 @@ class TokenAligner:
         self.a_bytes = {i: bytes(map(letters.__getitem__, token)) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes.fromhex(m[1]) if (m := _BYTE_PIECE.fullmatch(piece)) else piece.replace(_SPACE, " ").encode() for piece in pieces]
+        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_sizes[list(self.a_bytes)] = list(map(len, self.a_bytes.values()))
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
+        self.written = _written_numbers(max(len(self.a_sizes), len(pieces)))
         #: A link is the number a * pieces + b.
         self.pieces = len(pieces)
         self.border = None if any(_SPACE in piece.lstrip(_SPACE) for piece in pieces) else _BORDER
         self.known: dict[str, tuple[str, bytes, int, int] | None] = {}
 
-    def _align(self, text: str, a, b) -> tuple[str, bytes, int, int] | None:
-        """Groups, links and numbers of tokens of one stretch; None if the tokens don't spell it."""
-        data = f" {text}".encode()
-        a_ids, b_ids, a_spans = a.ids, [piece.id for piece in b.pieces], a.offsets
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        if b"".join(a_tokens) != data or b"".join(b_tokens) != data:
-            return None
-        # The space that B puts before a text is in no span.
-        if len(data) == len(text) + 1:
-            a_ends, b_ends = [end for _, end in a_spans], [piece.end + 1 for piece in b.pieces]
-        else:
-            places = [0, *accumulate(len(c.encode()) for c in f" {text}")]
-            a_ends = byte_ends([(places[first], places[last]) for first, last in a_spans], a_tokens)
-            b_ends = byte_ends([(piece.begin + 1, piece.end + 1) for piece in b.pieces], b_tokens)
-        groups, links, first, other, j = [], array("q"), 0, 0, 0
-        for i, end in enumerate(a_ends):
-            while b_ends[j] < end:
-                j += 1
-            if b_ends[j] == end:
-                groups.append(f"{','.join(map(str, a_ids[first : i + 1]))}|{','.join(map(str, b_ids[other : j + 1]))}")
-                links.append(a_ids[i] * self.pieces + b_ids[j])
-                first, other = i + 1, j + 1
-        return ";".join(groups), links.tobytes(), len(a_ids), len(b_ids)
+    def _spelled(self, ids: list[list[int]], tokens: dict[int, bytes] | list[bytes], texts: list[bytes]) -> np.ndarray:
+        """Whether the tokens of each stretch spell it."""
+        return np.array([b"".join(map(tokens.__getitem__, own)) == text for own, text in zip(ids, texts, strict=True)], bool)
+
+    def _align(self, texts: list[str]) -> Iterator[tuple[str, bytes, int, int] | None]:
+        """Groups, links and numbers of tokens of each stretch; None if the tokens don't spell it."""
+        data = [f" {text}".encode() for text in texts]
+        a_ids = [found.ids for found in self.a.encode_batch([f" {text}" for text in texts], add_special_tokens=False)]
+        b_ids = self.b.encode(texts, out_type=int, num_threads=1)
+        spelled = self._spelled(a_ids, self.a_bytes, data) & self._spelled(b_ids, self.b_bytes, data)
+        sides = []
+        for ids, sizes in ((a_ids, self.a_sizes), (b_ids, self.b_sizes)):
+            own = [x for x, kept in zip(ids, spelled.tolist(), strict=True) if kept]
+            flat = np.fromiter(chain.from_iterable(own), np.int64)
+            sides.append((flat, np.cumsum(sizes[flat]), np.fromiter(map(len, own), np.int64, len(own))))
+        (a, a_ends, n_a), (b, b_ends, n_b) = sides
+        # Both sides spell the same bytes, so the places in all stretches together can be compared.
+        _, a_last, b_last = np.intersect1d(a_ends, b_ends, assume_unique=True, return_indices=True)
+        links = a[a_last] * self.pieces + b[b_last]
+        # Even numbers are the A sides of groups, odd ones the B sides.
+        side = np.concatenate([2 * np.searchsorted(a_last, np.arange(len(a))), 2 * np.searchsorted(b_last, np.arange(len(b))) + 1])
+        order = np.argsort(side, kind="stable")
+        side, written = side[order], self.written[np.concatenate([a, b])[order]]
+        ends_side = np.concatenate([side[1:] != side[:-1], [True]])[: len(side)]
+        written[:, -1] = np.where(ends_side, np.where(side % 2, ord(";"), ord("|")), ord(","))
+        places = np.concatenate([[0], np.cumsum(np.count_nonzero(written, axis=1))])[np.concatenate([[0], np.cumsum(n_a + n_b)])].tolist()
+        groups, linked = written[written != 0].tobytes().decode(), links.tobytes()
+        link_ends = 8 * np.searchsorted(a_last, np.concatenate([[0], np.cumsum(n_a)]))
+        found = zip(pairwise(places), pairwise(link_ends.tolist()), n_a.tolist(), n_b.tolist(), strict=True)
+        for kept in spelled.tolist():
+            if kept:
+                (first, end), (first_link, link_end), own_a, own_b = next(found)
+                yield groups[first : end - 1], linked[first_link:link_end], own_a, own_b
+            else:
+                yield None
 
     def align(self, texts: list[str | None]) -> list[tuple[str, np.ndarray, int, int]]:
         """Groups, links and numbers of tokens of each text."""
@@ -110,9 +131,7 @@ class TokenAligner:
         new = list(set().union(*parts).difference(self.known))
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            a = self.a.encode_batch([f" {text}" for text in some], add_special_tokens=False)
-            b = self.b.encode(some, return_type="proto", num_threads=1)
-            self.known.update(zip(some, map(self._align, some, a, b), strict=True))
+            self.known.update(zip(some, self._align(some), strict=True))
         found = []
         for own in parts:
             aligned = list(map(self.known.__getitem__, own))
