@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from claimlens.llm.set_search import find_links
+from claimlens.llm.set_search import block_parts, find_links, similar_sets
 from claimlens.llm.shingle_join import _from_planes, _likely, _planes, segment_keys, shingle_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -92,3 +92,17 @@ def test_keys_are_sent_short_and_few_other_texts_are_read_again(spark):
     wanted = {row.doc_id for row in rows.where("doc_id % 100 = 0").collect()}
     kept = [row.doc_id for row in _likely(rows, rows.where("doc_id % 100 = 0")).collect()]
     assert wanted <= set(kept) and len(kept) < len(wanted) + 20
+
+
+def test_another_text_with_the_same_id_is_not_taken_for_the_set(table, words):
+    # Texts made up for this test; two different ones share an id.
+    first, other = words(60), words(60)
+    rows = [(1, first), (1, other), (2, first + " end"), (3, other + " end")]
+    assert sorted(map(tuple, shingle_components(table(rows)).select("doc_id", "component_id").collect())) == [(1, 1), (1, 1), (2, 1), (3, 1)]
+
+
+def test_shingles_of_known_blocks_are_shuffled_once(spark):
+    sets = spark.createDataFrame([(k, 0, 100, list(range(k, k + 100))) for k in (0, 4, 300)], "set_id long, block long, n long, shingles array<long>")
+    parts = block_parts(sets)
+    joined = sets.join(parts, "block")
+    assert similar_sets(joined, 85, parts=parts).collect() == similar_sets(sets, 85).collect() != []
