@@ -145,19 +145,23 @@ def with_specialty(
 
 
 def clean_claims(
-    raw: DataFrame, rules: DataFrame, aliases: DataFrame, fill_unknown: bool = True
+    raw: DataFrame, rules: DataFrame, aliases: DataFrame | None, fill_unknown: bool = True
 ) -> DataFrame:
     """Clean claim rows from the raw feed.
 
     One row per raw row whose month parses and whose recoded category is not
     excluded; repeats stay. Extra raw columns pass through after the clean
-    columns.
+    columns. Without ``aliases`` the specialty is left out, for totals that
+    don't need it.
     """
     extras = _extra_columns(raw)
     tagged = tag_claims(raw, rules).filter(
         F.col("_cl_month").isNotNull() & ~F.col("_cl_excluded")
     )
-    tagged = with_specialty(tagged, "claim_specialty", aliases, "_cl_specialty", fill_unknown)
+    specialty = []
+    if aliases is not None:
+        tagged = with_specialty(tagged, "claim_specialty", aliases, "_cl_specialty", fill_unknown)
+        specialty = [F.col("_cl_specialty").alias("claim_specialty")]
     # Columns of their own, so that each text is stripped once.
     tagged = tagged.withColumns(
         {"_cl_category": strip_ws(F.col("_cl_category")), "_cl_payer": strip_ws(null_tokens_to_null(F.col("payer")))}
@@ -167,7 +171,7 @@ def clean_claims(
         "line_no",
         F.col("_cl_month").alias("month"),
         fill_stripped(F.col("_cl_category"), fill_unknown).alias("service_category"),
-        F.col("_cl_specialty").alias("claim_specialty"),
+        *specialty,
         fill_stripped(F.col("_cl_payer"), fill_unknown).alias("payer"),
         coerce_amount(null_tokens_to_null(F.col("paid_raw"))).alias("paid_amount"),
         "received_at",
