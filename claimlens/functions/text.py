@@ -38,6 +38,7 @@ NULL_TOKENS = (
 # Every character Python's str.isspace() accepts, derived from Python itself so
 # the set follows the interpreter's Unicode tables (29 characters).
 WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+_ASCII_WHITESPACE = "".join(c for c in WHITESPACE if c.isascii())
 
 # ASCII letters and the space character.
 _ASCII_LETTERS_AND_SPACE = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz "
@@ -52,8 +53,13 @@ def null_tokens_to_null(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Col
 
 
 def strip_ws(c: Column) -> Column:
-    """Python ``str.strip()``: remove leading and trailing Unicode white space."""
-    return F.btrim(c, F.lit(WHITESPACE))
+    """Python ``str.strip()``: remove leading and trailing Unicode white space.
+
+    ``btrim`` compares the ends of a text with every character it is given, so
+    ASCII text is compared with ASCII white space only.
+    """
+    ascii_text = F.octet_length(c) == F.length(c)
+    return F.btrim(c, F.when(ascii_text, F.lit(_ASCII_WHITESPACE)).otherwise(F.lit(WHITESPACE)))
 
 
 def title_case(c: Column) -> Column:
